@@ -1,0 +1,15 @@
+"""Join helpers that broadcast a side only after checking its size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str, max_rows: int) -> DataFrame:
+    """Join ``small`` to ``big``, broadcasting ``small`` only when it has at most
+    ``max_rows`` rows; beyond that it is a shuffle join (and AQE may still split
+    skewed partitions)."""
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)

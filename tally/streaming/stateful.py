@@ -1,0 +1,111 @@
+"""Ordered, stateful stream operators that need per-key memory across batches.
+
+Two operators carry a value from one record to the next in a defined order,
+which a streaming aggregate cannot express: the running balance after each
+posting of a customer, and the last valid event time of a log partition.
+Both use ``applyInPandasWithState``: Spark groups each micro-batch by key,
+hands every group to a small pandas function with the key's state, and
+checkpoints the state with the query.
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+RUNNING_OUT = ("customer_id string, src_partition int, src_offset long, signed_cents long, "
+               "seq_no long, balance_cents long")
+RUNNING_STATE = "balance_cents long, seq_no long"
+
+REPAIR_OUT = "src_partition int, src_offset long, transaction_time long, event_ms long"
+REPAIR_STATE = "last_valid long"
+
+
+def merge_order(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows in application order: each source partition's rows in offset order,
+    the partitions interleaved by event time.
+
+    Rows are sorted by the running maximum event time of their partition (in
+    offset order), then partition and offset.  Within a partition that key
+    never decreases along offsets, so offset order holds; on input whose event
+    times follow the offsets it is plain event-time order.
+    """
+    pdf = pdf.sort_values(["src_partition", "src_offset"], kind="stable")
+    key = pdf.groupby("src_partition", sort=False)["transaction_time"].cummax()
+    return pdf.assign(_k=key).sort_values(["_k", "src_partition", "src_offset"], kind="stable").drop(columns="_k")
+
+
+def _running(key, pdfs, state):
+    balance, seq = state.get if state.exists else (0, 0)
+    pdf = pd.concat(list(pdfs), ignore_index=True)
+    if pdf.empty:
+        return
+    pdf = merge_order(pdf)
+    cents = pdf["signed_cents"].astype("int64")
+    after = cents.cumsum() + balance
+    seq_no = pd.Series(range(seq + 1, seq + 1 + len(pdf)), index=pdf.index, dtype="int64")
+    state.update((int(after.iloc[-1]), int(seq_no.iloc[-1])))
+    yield pd.DataFrame({
+        "customer_id": pdf["customer_id"].values,
+        "src_partition": pdf["src_partition"].astype("int32").values,
+        "src_offset": pdf["src_offset"].astype("int64").values,
+        "signed_cents": cents.values,
+        "seq_no": seq_no.values,
+        "balance_cents": after.values,
+    })
+
+
+def running_balance_stream(counted: DataFrame) -> DataFrame:
+    """For every counted transaction, the customer's balance just after it.
+
+    ``counted`` holds customer_id, src_partition, src_offset, transaction_type,
+    amount (cents decimal) and transaction_time.  The balance state is kept
+    in integer cents, exactly.
+    """
+    signed = F.when(F.col("transaction_type") == "WITHDRAW", -F.col("amount")).otherwise(F.col("amount"))
+    prepared = counted.select(
+        "customer_id", "src_partition", "src_offset",
+        F.unix_micros("transaction_time").alias("transaction_time"),
+        (signed * 100).cast("long").alias("signed_cents"))
+    out = prepared.groupBy("customer_id").applyInPandasWithState(
+        _running, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+    return out.select(
+        "customer_id", "src_partition", "src_offset",
+        (F.col("signed_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("signed_amount"),
+        "seq_no",
+        (F.col("balance_cents").cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("balance_after"))
+
+
+def _repairer(fallback_ms: int):
+    def repair(key, pdfs, state):
+        last = state.get[0] if state.exists else None
+        pdf = pd.concat(list(pdfs), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = pdf.sort_values("src_offset", kind="stable")
+        t = pdf["transaction_time"].astype("Int64")
+        valid = t.where(t >= 0)
+        carried = valid.ffill()
+        start = last if last is not None else fallback_ms
+        event = valid.fillna(carried).fillna(start).astype("int64")
+        if valid.notna().any():
+            state.update((int(valid.dropna().iloc[-1]),))
+        elif last is not None:
+            state.update((last,))
+        yield pd.DataFrame({
+            "src_partition": pdf["src_partition"].astype("int32").values,
+            "src_offset": pdf["src_offset"].astype("int64").values,
+            "transaction_time": t.values,
+            "event_ms": event.values,
+        })
+
+    return repair
+
+
+def repair_event_time_stream(positions: DataFrame, fallback_ms: int) -> DataFrame:
+    """Event time per position, carrying each partition's last valid time across batches."""
+    return positions.select("src_partition", "src_offset", "transaction_time").groupBy(
+        "src_partition").applyInPandasWithState(
+        _repairer(fallback_ms), REPAIR_OUT, REPAIR_STATE, "append", GroupStateTimeout.NoTimeout)

@@ -31,9 +31,10 @@ def branch(df: DataFrame, branches: list[tuple[str, Column]], out: str = "branch
     return df.withColumn(out, first_match(branches)).where(F.col(out).isNotNull())
 
 
-# The balance job's branches: flagged rows first, then the clean ones.
-FRAUD_BRANCHES = [("fraud", F.col("is_fraud") == F.lit(True)),
-                  ("valid", F.col("is_fraud") == F.lit(False))]
+def fraud_branches() -> list[tuple[str, Column]]:
+    """The balance job's branches: flagged rows first, then the clean ones."""
+    return [("fraud", F.col("is_fraud") == F.lit(True)),
+            ("valid", F.col("is_fraud") == F.lit(False))]
 
 
 def route(df: DataFrame, inverted: bool = False) -> DataFrame:

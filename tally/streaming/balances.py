@@ -66,3 +66,18 @@ def latest_from_changelog(spark: SparkSession, changelog_path: str, key: str,
     log = read_batches(spark, changelog_path, ddl)
     latest = log.groupBy(key).agg(F.max(F.struct("batch_id", *values)).alias("_w"))
     return latest.select(key, *[F.col(f"_w.{v}").alias(v) for v in values])
+
+
+def resumable_balances(spark: SparkSession, input_folder: str, base: str,
+                       max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process whatever arrived in ``input_folder`` since the last run; return all balances.
+
+    The checkpoint under ``base`` is stable and never deleted here: the first
+    run starts from the earliest file, every later run restores position and
+    state from it and takes only new files.  The changelog is written per
+    batch id, so a batch retried after a crash rewrites the same records.
+    """
+    from tally.sources.streams import read_stream_folder
+    raw = read_stream_folder(spark, input_folder, "tx_log", max_files_per_trigger)
+    write_changelog(balance_updates(counted_stream(raw)), f"{base}/changelog", f"{base}/checkpoint")
+    return latest_from_changelog(spark, f"{base}/changelog", "customer_id", ["amount"], BALANCE_DDL)

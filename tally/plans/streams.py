@@ -153,7 +153,8 @@ def stream_running_balance(spark: SparkSession, root: str) -> DataFrame:
     out, cp = _dirs(spark, "stream-running-balance")
     counted = SB.counted_stream(read_stream(spark, root, "tx_log"),
                                 ["customer_id", "transaction_type", "amount", "transaction_time"])
-    drain(ST.running_balance_stream(counted).writeStream.format("parquet").option("path", out), cp)
+    drain(ST.running_balance_stream(counted).writeStream.format("parquet").option("path", out), cp,
+          spark=spark, start_conf=ST.STATE_CONF)
     return spark.read.parquet(out)
 
 

@@ -3,9 +3,11 @@
 Two operators carry a value from one record to the next in a defined order,
 which a streaming aggregate cannot express: the running balance after each
 posting of a customer, and the last valid event time of a log partition.
-Both use ``applyInPandasWithState``: Spark groups each micro-batch by key,
-hands every group to a small pandas function with the key's state, and
-checkpoints the state with the query.
+Spark groups each micro-batch by key, hands every group to a small pandas
+function with the key's state, and checkpoints the state with the query.
+Per-call overhead is paid once per group, so the running balance groups
+customers into hash buckets and keeps each customer's balance in the
+bucket's map state; the event-time repair groups by log partition.
 """
 
 from __future__ import annotations
@@ -13,11 +15,17 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tally.streaming.runner import ROCKSDB_PROVIDER, STATE_PROVIDER_KEY
+
+# Session settings the running-balance stream needs when it starts.
+STATE_CONF = {STATE_PROVIDER_KEY: ROCKSDB_PROVIDER}
+
 RUNNING_OUT = ("customer_id string, src_partition int, src_offset long, signed_cents long, "
                "seq_no long, balance_cents long")
-RUNNING_STATE = "balance_cents long, seq_no long"
 
 REPAIR_OUT = "src_partition int, src_offset long, transaction_time long, event_ms long"
 REPAIR_STATE = "last_valid long"
@@ -37,40 +45,87 @@ def merge_order(pdf: pd.DataFrame) -> pd.DataFrame:
     return pdf.assign(_k=key).sort_values(["_k", "src_partition", "src_offset"], kind="stable").drop(columns="_k")
 
 
-def _running(key, pdfs, state):
-    balance, seq = state.get if state.exists else (0, 0)
-    pdf = pd.concat(list(pdfs), ignore_index=True)
-    if pdf.empty:
-        return
-    pdf = merge_order(pdf)
-    cents = pdf["signed_cents"].astype("int64")
-    after = cents.cumsum() + balance
-    seq_no = pd.Series(range(seq + 1, seq + 1 + len(pdf)), index=pdf.index, dtype="int64")
-    state.update((int(after.iloc[-1]), int(seq_no.iloc[-1])))
-    yield pd.DataFrame({
-        "customer_id": pdf["customer_id"].values,
-        "src_partition": pdf["src_partition"].astype("int32").values,
-        "src_offset": pdf["src_offset"].astype("int64").values,
-        "signed_cents": cents.values,
-        "seq_no": seq_no.values,
-        "balance_cents": after.values,
-    })
-
-
-def running_balance_stream(counted: DataFrame) -> DataFrame:
+# Customers are grouped into this many buckets per micro-batch; each bucket is
+# one call into Python, and a customer's balance lives in the bucket's map state.
+RUNNING_BUCKETS = 1024
+
+RUNNING_KEY_SCHEMA = T.StructType([T.StructField("customer_id", T.StringType())])
+RUNNING_VALUE_SCHEMA = T.StructType([T.StructField("balance_cents", T.LongType()),
+                                     T.StructField("seq_no", T.LongType())])
+
+
+def order_within_customer(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Rows grouped by customer, each customer's rows in application order.
+
+    Per customer: each source partition's rows in offset order, partitions
+    interleaved by the running maximum event time (see :func:`merge_order`).
+    """
+    pdf = pdf.sort_values(["customer_id", "src_partition", "src_offset"], kind="stable")
+    key = pdf.groupby(["customer_id", "src_partition"], sort=False)["transaction_time"].cummax()
+    return (pdf.assign(_k=key)
+            .sort_values(["customer_id", "_k", "src_partition", "src_offset"], kind="stable")
+            .drop(columns="_k"))
+
+
+class RunningBalanceProcessor(StatefulProcessor):
+    """Balance after each posting, per customer, with the balance kept in state.
+
+    Called once per customer bucket and micro-batch.  Running sums and
+    sequence numbers are computed for the whole bucket with vectorized pandas
+    operations; state is read and written once per customer present.
+    """
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.accounts = handle.getMapState("accounts", RUNNING_KEY_SCHEMA, RUNNING_VALUE_SCHEMA)
+
+    def handleInputRows(self, key, rows, timerValues):
+        pdf = pd.concat(list(rows), ignore_index=True)
+        if pdf.empty:
+            return
+        pdf = order_within_customer(pdf).reset_index(drop=True)
+        by_customer = pdf.groupby("customer_id", sort=False)
+        cents = pdf["signed_cents"].astype("int64")
+        local_balance = cents.groupby(pdf["customer_id"], sort=False).cumsum()
+        local_seq = by_customer.cumcount() + 1
+        prior_balance, prior_seq = {}, {}
+        for cust in pdf["customer_id"].unique():
+            prev = self.accounts.getValue((cust,))
+            prior_balance[cust], prior_seq[cust] = prev if prev is not None else (0, 0)
+        balance = local_balance + pdf["customer_id"].map(prior_balance).astype("int64")
+        seq = local_seq + pdf["customer_id"].map(prior_seq).astype("int64")
+        last = pd.DataFrame({"customer_id": pdf["customer_id"], "b": balance, "s": seq}).groupby(
+            "customer_id", sort=False).tail(1)
+        for cust, b, s in last.itertuples(index=False, name=None):
+            self.accounts.updateValue((cust,), (int(b), int(s)))
+        yield pd.DataFrame({
+            "customer_id": pdf["customer_id"].values,
+            "src_partition": pdf["src_partition"].astype("int32").values,
+            "src_offset": pdf["src_offset"].astype("int64").values,
+            "signed_cents": cents.values,
+            "seq_no": seq.values,
+            "balance_cents": balance.values,
+        })
+
+    def close(self) -> None:
+        pass
+
+
+def running_balance_stream(counted: DataFrame, buckets: int = RUNNING_BUCKETS) -> DataFrame:
     """For every counted transaction, the customer's balance just after it.
 
     ``counted`` holds customer_id, src_partition, src_offset, transaction_type,
     amount (cents decimal) and transaction_time.  The balance state is kept
-    in integer cents, exactly.
+    in integer cents, exactly.  The query needs the RocksDB state store
+    (:data:`STATE_CONF`).
     """
     signed = F.when(F.col("transaction_type") == "WITHDRAW", -F.col("amount")).otherwise(F.col("amount"))
     prepared = counted.select(
+        F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).alias("bucket"),
         "customer_id", "src_partition", "src_offset",
         F.unix_micros("transaction_time").alias("transaction_time"),
         (signed * 100).cast("long").alias("signed_cents"))
-    out = prepared.groupBy("customer_id").applyInPandasWithState(
-        _running, RUNNING_OUT, RUNNING_STATE, "append", GroupStateTimeout.NoTimeout)
+    out = prepared.groupBy("bucket").transformWithStateInPandas(
+        RunningBalanceProcessor(), RUNNING_OUT, "Append", "None")
     return out.select(
         "customer_id", "src_partition", "src_offset",
         (F.col("signed_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("signed_amount"),

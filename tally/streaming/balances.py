@@ -33,11 +33,17 @@ def balance_updates(counted: DataFrame) -> DataFrame:
         F.sum(C.signed_amount()).cast("double").alias("amount"))
 
 
+def _side_sums(counted: DataFrame) -> DataFrame:
+    return counted.groupBy("customer_id").agg(
+        F.sum(F.when(C.is_debit(), F.col("amount"))).alias("_debit"),
+        F.sum(F.when(~C.is_debit(), F.col("amount"))).alias("_credit"))
+
+
 def side_total_updates(counted: DataFrame) -> DataFrame:
     """Debit and credit totals per customer in one keyed state; null marks a missing side."""
-    return counted.groupBy("customer_id").agg(
-        F.sum(F.when(C.is_debit(), F.col("amount"))).cast("double").alias("debit_total"),
-        F.sum(F.when(~C.is_debit(), F.col("amount"))).cast("double").alias("credit_total"))
+    return _side_sums(counted).select(
+        "customer_id", F.col("_debit").cast("double").alias("debit_total"),
+        F.col("_credit").cast("double").alias("credit_total"))
 
 
 def net_balance_updates(counted: DataFrame) -> DataFrame:
@@ -45,11 +51,12 @@ def net_balance_updates(counted: DataFrame) -> DataFrame:
 
     The two keyed totals live in one aggregate (a join of two streaming
     aggregates is not supported); a side never disappears on an append-only
-    log, so a customer once emitted is never retracted.
+    log, so a customer once emitted is never retracted.  The difference is
+    taken in exact cents before it becomes a double.
     """
-    t = side_total_updates(counted)
-    return t.where(F.col("debit_total").isNotNull() & F.col("credit_total").isNotNull()).select(
-        "customer_id", (F.col("credit_total") - F.col("debit_total")).alias("balance"))
+    t = _side_sums(counted)
+    return t.where(F.col("_debit").isNotNull() & F.col("_credit").isNotNull()).select(
+        "customer_id", (F.col("_credit") - F.col("_debit")).cast("double").alias("balance"))
 
 
 def write_changelog(updates: DataFrame, changelog_path: str, checkpoint: str) -> None:

@@ -61,11 +61,19 @@ def credit_totals(counted: DataFrame) -> DataFrame:
 
 
 def net_balance_join(counted: DataFrame) -> DataFrame:
-    """Credit total minus debit total, by inner join of the two keyed totals.
+    """Credit total minus debit total for customers that have both.
 
-    Both sides are aggregated by customer_id, so each is already hash
-    partitioned on the join key and the join adds no further exchange.
+    This is the inner join of the two keyed totals on customer_id, evaluated
+    as one aggregate that holds both totals: a customer is in the join
+    exactly when both of its sums exist.  One scan and one shuffle replace
+    two aggregations and a join (which Catalyst does not fuse on its own).
+    The literal join is kept in SQL form in :mod:`tally.plans.sql_views`.
     """
+    return net_balance_fused(counted)
+
+
+def net_balance_by_join(counted: DataFrame) -> DataFrame:
+    """The same rows as :func:`net_balance_join`, computed as a literal inner join."""
     debits = counted.where(C.is_debit()).groupBy("customer_id").agg(
         F.sum("amount").alias("debit"))
     credits = counted.where(C.is_credit()).groupBy("customer_id").agg(
@@ -74,6 +82,18 @@ def net_balance_join(counted: DataFrame) -> DataFrame:
     return joined.select("customer_id", (F.col("credit") - F.col("debit")).cast("double").alias("balance"))
 
 
+def path_sums(counted: DataFrame) -> DataFrame:
+    """Per customer, the signed sum and the two side totals, from one aggregate.
+
+    The signed sum is summed on its own (not derived from the side totals),
+    so comparing it with credit minus debit checks both computations.
+    """
+    return counted.groupBy("customer_id").agg(
+        F.sum(C.signed_amount()).alias("signed"),
+        F.sum(F.when(C.is_debit(), F.col("amount"))).alias("debit"),
+        F.sum(F.when(~C.is_debit(), F.col("amount"))).alias("credit"))
+
+
 def side_totals(counted: DataFrame) -> DataFrame:
     """Debit and credit totals in one pass: null marks a missing side.
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tally import schema as S
 from tally.functions import columns as C
 
 POSITION = ["src_partition", "src_offset"]
@@ -53,6 +54,17 @@ def reject_reason() -> Column:
     )
 
 
+def is_valid() -> Column:
+    """True exactly when :func:`reject_reason` is null, as a conjunction of
+    simple predicates: the type and not-null tests reach the Parquet scan as
+    pushed filters, and Catalyst knows the passing rows' keys are not null."""
+    amount = F.coalesce(F.col("amount"), F.lit(0.0))
+    return (F.col("transaction_type").isin(*S.TRANSACTION_TYPES)
+            & F.col("customer_id").isNotNull()
+            & F.col("transaction_time").isNotNull()
+            & C.money(amount).isNotNull())
+
+
 def with_reject_reason(raw: DataFrame) -> DataFrame:
     return raw.withColumn("reject_reason", reject_reason())
 
@@ -76,7 +88,7 @@ def conformed_columns(keep: list[str] | None = None) -> list[Column]:
 
 def conform(raw: DataFrame, keep: list[str] | None = None, dedupe: bool = True) -> DataFrame:
     """Valid records in the transaction schema, one per distinct position."""
-    valid = raw.where(reject_reason().isNull()).select(*conformed_columns(keep))
+    valid = raw.where(is_valid()).select(*conformed_columns(keep))
     return distinct_positions(valid) if dedupe else valid
 
 
@@ -102,5 +114,5 @@ def valid_non_fraud(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     The flag is tested before the de-duplication shuffle, so flagged rows are
     never shuffled.
     """
-    passing = raw.where(reject_reason().isNull() & ~F.coalesce(F.col("is_fraud"), F.lit(False)))
+    passing = raw.where(is_valid() & ~F.coalesce(F.col("is_fraud"), F.lit(False)))
     return distinct_positions(passing.select(*conformed_columns(keep)))

@@ -117,22 +117,19 @@ def fraud_exposure(spark: SparkSession, root: str) -> DataFrame:
 def balance_path_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Signed-sum balance against joined net balance, per customer, with a status.
 
-    The two paths are computed independently and compared by a full outer
-    join; both sides are keyed aggregates, so the join needs no new exchange.
+    Both balances come out of one aggregate over the counted rows: the signed
+    sum of every row, and credit total minus debit total where both exist (the
+    inner join's condition); the comparison then needs no join at all.
     """
-    c = counted(spark, root)
-    signed = B.account_balance_exact(c).withColumnRenamed("balance", "_s")
-    debits = c.where(C.is_debit()).groupBy("customer_id").agg(F.sum("amount").alias("_d"))
-    credits = c.where(C.is_credit()).groupBy("customer_id").agg(F.sum("amount").alias("_c"))
-    net = credits.join(debits, "customer_id").select(
-        "customer_id", (F.col("_c") - F.col("_d")).cast("decimal(38,2)").alias("_n"))
-    both = signed.join(net, "customer_id", "full_outer")
-    s, n = F.col("_s"), F.col("_n")
+    sums = B.path_sums(counted(spark, root))
+    s = F.col("signed").cast("decimal(38,2)")
+    n = F.when(F.col("debit").isNotNull() & F.col("credit").isNotNull(),
+               F.col("credit") - F.col("debit")).cast("decimal(38,2)")
     status = (F.when(s.isNotNull() & n.isNotNull() & (s == n), F.lit("match"))
               .when(n.isNull(), F.lit("missing_in_net"))
               .when(s.isNull(), F.lit("missing_in_signed"))
               .otherwise(F.lit("differs")))
-    return both.select("customer_id", s.cast("double").alias("signed_balance"),
+    return sums.select("customer_id", s.cast("double").alias("signed_balance"),
                        n.cast("double").alias("net_balance"), status.alias("status"))
 
 

@@ -22,7 +22,7 @@ BALANCE_DDL = "customer_id string, amount double"
 
 def counted_stream(raw_stream: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Conformed, non-fraud transactions of a raw stream, each position once."""
-    passing = raw_stream.where(CF.reject_reason().isNull() & ~F.coalesce(F.col("is_fraud"), F.lit(False)))
+    passing = raw_stream.where(CF.is_valid() & ~F.coalesce(F.col("is_fraud"), F.lit(False)))
     cols = CF.conformed_columns(keep or ["customer_id", "transaction_type", "amount"])
     return once_per_position(passing.select(*cols))
 

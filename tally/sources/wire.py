@@ -111,8 +111,10 @@ def decode_transactions(wire: DataFrame, registry: dict[int, tuple[str, str]],
     framed = wire.select("*", magic_byte().alias("magic"), header_schema_id().alias("schema_id"))
     framed = framed.withColumn("_header_reason", header_reason)
     decoder = _decoder(tx_schemas)
-    decoded = F.when(F.col("_header_reason").isNull(), decoder(sid, body()))
-    out = framed.withColumn("_rec", decoded)
+    # Python UDFs run on every row, whatever condition surrounds them, so
+    # messages already rejected by the header pass a null body and cost nothing.
+    to_decode = F.when(F.col("_header_reason").isNull(), body())
+    out = framed.withColumn("_rec", decoder(sid, to_decode))
     reason = F.coalesce(F.col("_header_reason"),
                         F.when(~F.col("_rec.ok"), F.lit("bad_body")))
     return out.select(

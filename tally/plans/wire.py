@@ -9,6 +9,7 @@ from tally.functions import columns as C
 from tally.operators import balances as B
 from tally.plans.common import counted, transactions
 from tally.sources import read_table
+from tally.session import ship_package
 from tally.sources import wire as W
 
 TRANSACTION_WRITER_ID = 11
@@ -58,6 +59,7 @@ def wire_schema_mix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _schema_text(spark: SparkSession, root: str, schema_id: int) -> str:
+    ship_package(spark)
     registry = W.load_registry(read_table(spark, root, "schema_registry"))
     return registry[schema_id][1]
 

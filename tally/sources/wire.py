@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from tally import schema as S
 from tally.functions import avro
+from tally.session import ship_package
 
 # The registry is a lookup table; refuse to ship one larger than this.
 MAX_REGISTRY_SCHEMAS = 10_000
@@ -96,6 +97,7 @@ def decode_transactions(wire: DataFrame, registry: dict[int, tuple[str, str]],
                         subject: str = S.TRANSACTION_SUBJECT) -> DataFrame:
     """Every message with ``magic``, ``schema_id``, ``reason`` (null when it
     decodes) and the typed fields (null unless it decodes)."""
+    ship_package(wire.sparkSession)
     tx_schemas = {i: text for i, (subj, text) in registry.items() if subj == subject}
     known = list(registry)
     v = F.col("msg_value")
@@ -135,7 +137,11 @@ def _encoder(schema_id: int, schema_text: str, names: list[str]):
 
 
 def encode_value(schema_id: int, schema_text: str, columns: dict[str, Column]) -> Column:
-    """A framed message value encoding ``columns`` (field name -> value) under the schema."""
+    """A framed message value encoding ``columns`` (field name -> value) under the schema.
+
+    Call :func:`tally.session.ship_package` on the session first, so workers
+    can import the codec.
+    """
     names = list(columns)
     enc = _encoder(schema_id, schema_text, names)
     return enc(F.struct(*[c.alias(n) for n, c in columns.items()]))

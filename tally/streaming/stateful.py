@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 from pyspark.sql.streaming.state import GroupStateTimeout
 
+from tally.session import ship_package
 from tally.streaming.runner import ROCKSDB_PROVIDER, STATE_PROVIDER_KEY
 
 # Session settings the running-balance stream needs when it starts.
@@ -118,6 +119,7 @@ def running_balance_stream(counted: DataFrame, buckets: int = RUNNING_BUCKETS) -
     in integer cents, exactly.  The query needs the RocksDB state store
     (:data:`STATE_CONF`).
     """
+    ship_package(counted.sparkSession)
     signed = F.when(F.col("transaction_type") == "WITHDRAW", -F.col("amount")).otherwise(F.col("amount"))
     prepared = counted.select(
         F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).alias("bucket"),
@@ -161,6 +163,7 @@ def _repairer(fallback_ms: int):
 
 def repair_event_time_stream(positions: DataFrame, fallback_ms: int) -> DataFrame:
     """Event time per position, carrying each partition's last valid time across batches."""
+    ship_package(positions.sparkSession)
     return positions.select("src_partition", "src_offset", "transaction_time").groupBy(
         "src_partition").applyInPandasWithState(
         _repairer(fallback_ms), REPAIR_OUT, REPAIR_STATE, "append", GroupStateTimeout.NoTimeout)

@@ -101,13 +101,16 @@ def offset_gaps(raw: DataFrame, bucket: int = OFFSET_BUCKET) -> DataFrame:
     return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
-def repair_event_time(raw: DataFrame, fallback_ms, bucket: int = OFFSET_BUCKET) -> DataFrame:
+def repair_event_time(raw: DataFrame, fallback_ms, bucket: int = OFFSET_BUCKET,
+                      carry_in: DataFrame | None = None) -> DataFrame:
     """Event time per position: the payload time when 0 or more, else the last
     valid time earlier in the same partition, else ``fallback_ms``.
 
     Each partition is cut into offset buckets; the last valid time within a
     bucket comes from an ordered window over that bucket, and the time
     carried into a bucket from a small summary of the buckets before it.
+    ``carry_in`` (src_partition, last_valid) supplies times from records
+    before this input, as a stream's earlier micro-batches do.
     """
     d = distinct_positions(raw.select(*POSITION, "transaction_time")).withColumn(
         "_b", F.floor(F.col("src_offset") / F.lit(bucket)))
@@ -117,17 +120,39 @@ def repair_event_time(raw: DataFrame, fallback_ms, bucket: int = OFFSET_BUCKET)
     local = d.withColumn("_last", F.last(valid, ignorenulls=True).over(w))
     # Per bucket, the time of its last valid record (null when it has none);
     # the carry into a bucket is the last non-null one among earlier buckets.
-    summary = d.groupBy("src_partition", "_b").agg(
-        F.max_by("transaction_time", F.when(F.col("transaction_time") >= 0, F.col("src_offset")))
-        .alias("_bucket_last"))
+    summary = bucket_last_valid(d)
     wb = Window.partitionBy("src_partition").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = summary.select("src_partition", "_b",
                            F.last("_bucket_last", ignorenulls=True).over(wb).alias("_carry"))
     out = local.join(carry, ["src_partition", "_b"], "left")
-    event_ms = F.coalesce(valid, F.col("_last"), F.col("_carry"), F.lit(fallback_ms).cast("long"))
+    earlier = [F.col("_carry")]
+    if carry_in is not None:
+        out = out.join(carry_in.select("src_partition", F.col("last_valid").alias("_carry_in")),
+                       "src_partition", "left")
+        earlier.append(F.col("_carry_in"))
+    event_ms = F.coalesce(valid, F.col("_last"), *earlier, F.lit(fallback_ms).cast("long"))
     return out.select("src_partition", "src_offset", "transaction_time", event_ms.alias("event_ms"))
 
 
+def bucket_last_valid(d: DataFrame) -> DataFrame:
+    """Per (partition, offset bucket), the payload time of the last valid record."""
+    return d.groupBy("src_partition", "_b").agg(
+        F.max_by("transaction_time", F.when(F.col("transaction_time") >= 0, F.col("src_offset")))
+        .alias("_bucket_last"))
+
+
+def last_valid_times(positions: DataFrame, carry_in: DataFrame | None = None) -> DataFrame:
+    """Per partition, the payload time of its last valid record, falling back to ``carry_in``."""
+    last = positions.groupBy("src_partition").agg(
+        F.max_by("transaction_time", F.when(F.col("transaction_time") >= 0, F.col("src_offset")))
+        .alias("last_valid"))
+    if carry_in is None:
+        return last.where(F.col("last_valid").isNotNull())
+    both = last.join(carry_in.withColumnRenamed("last_valid", "_before"), "src_partition", "full_outer")
+    return both.select("src_partition", F.coalesce("last_valid", "_before").alias("last_valid")).where(
+        F.col("last_valid").isNotNull())
+
+
 def epoch_millis_time(raw: DataFrame) -> DataFrame:
     pos = distinct_positions(raw.where(F.col("transaction_time").isNotNull()).select(
         *POSITION, "transaction_time"))

@@ -160,11 +160,11 @@ def stream_running_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_repair_event_time(spark: SparkSession, root: str, fallback_ms: int = FALLBACK_MS) -> DataFrame:
     """Invalid event times repaired continuously, the last valid time carried per partition."""
-    out, cp = _dirs(spark, "stream-repair-event-time")
+    base = work_dir(spark, "stream-repair-event-time")
     positions = once_per_position(read_stream(spark, root, "tx_log").select(*CF.POSITION, "transaction_time"))
-    drain(ST.repair_event_time_stream(positions, fallback_ms).writeStream.format("parquet")
-          .option("path", out), cp)
-    return spark.read.parquet(out)
+    SB.repair_event_times(spark, positions, f"{base}/out", f"{base}/carry", f"{base}/checkpoint", fallback_ms)
+    return read_batches(spark, f"{base}/out",
+                        "src_partition int, src_offset bigint, transaction_time bigint, event_ms bigint").drop("batch_id")
 
 
 def stream_wire_ingest(spark: SparkSession, root: str) -> DataFrame:

@@ -17,9 +17,14 @@ from tally import schema as S
 from tally.session import is_local_path, local_path
 from tally.sources.tables import table_path
 
+# Files a micro-batch takes at most.  Bounding the batch bounds everything
+# held per batch: the rows of one key in a stateful group, and the size of
+# each state update, however large the log behind the stream is.
+FILES_PER_BATCH = 64
+
 
 def read_stream(spark: SparkSession, root: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream table ``name`` under ``root``.
 
     ``root`` may hold the table as one file ``<name>.parquet`` or as a folder
@@ -36,7 +41,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
 
 
 def read_stream_folder(spark: SparkSession, folder: str, name: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream every Parquet file of a folder that holds one table's arrivals."""
     reader = spark.readStream.schema(S.TABLES[name])
     if max_files_per_trigger:

@@ -83,7 +83,7 @@ def latest_from_changelog(spark: SparkSession, changelog_path: str, key: str,
 
 
 def resumable_balances(spark: SparkSession, input_folder: str, base: str,
-                       max_files_per_trigger: int | None = None) -> DataFrame:
+                       max_files_per_trigger: int | None = 64) -> DataFrame:
     """Process whatever arrived in ``input_folder`` since the last run; return all balances.
 
     The checkpoint under ``base`` is stable and never deleted here: the first
@@ -95,3 +95,33 @@ def resumable_balances(spark: SparkSession, input_folder: str, base: str,
     raw = read_stream_folder(spark, input_folder, "tx_log", max_files_per_trigger)
     write_changelog(balance_updates(counted_stream(raw)), f"{base}/changelog", f"{base}/checkpoint")
     return latest_from_changelog(spark, f"{base}/changelog", "customer_id", ["amount"], BALANCE_DDL)
+
+
+def repair_event_times(spark: SparkSession, positions: DataFrame, out_path: str, state_path: str,
+                       checkpoint: str, fallback_ms: int) -> None:
+    """Repair event times on a stream of positions, one micro-batch at a time.
+
+    Each micro-batch runs the parallel batch repair (offset buckets with a
+    carry table), seeded with each log partition's last valid time from the
+    batches before it.  That carry is a table of one row per log partition,
+    written per batch id, so a replayed batch reads the same carry and
+    rewrites the same rows.  Partitions must arrive in offset order.
+    """
+    from tally.operators.log_audit import last_valid_times, repair_event_time
+
+    def carry_before(batch_id: int) -> DataFrame | None:
+        done = read_batches(spark, state_path, "src_partition int, last_valid bigint")
+        earlier = done.where(F.col("batch_id") < batch_id)
+        latest = earlier.agg(F.max("batch_id")).first()[0]
+        if latest is None:
+            return None
+        return earlier.where(F.col("batch_id") == latest).select("src_partition", "last_valid")
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        carry_in = carry_before(batch_id)
+        batch.persist()
+        write_batch(repair_event_time(batch, fallback_ms, carry_in=carry_in), out_path, batch_id)
+        write_batch(last_valid_times(batch, carry_in), state_path, batch_id)
+        batch.unpersist()
+
+    drain(positions.writeStream.foreachBatch(sink), checkpoint)

@@ -1,13 +1,12 @@
 """Ordered, stateful stream operators that need per-key memory across batches.
 
-Two operators carry a value from one record to the next in a defined order,
-which a streaming aggregate cannot express: the running balance after each
-posting of a customer, and the last valid event time of a log partition.
-Spark groups each micro-batch by key, hands every group to a small pandas
-function with the key's state, and checkpoints the state with the query.
-Per-call overhead is paid once per group, so the running balance groups
-customers into hash buckets and keeps each customer's balance in the
-bucket's map state; the event-time repair groups by log partition.
+The running balance after each posting of a customer carries a value from
+one record to the next in a defined order, which a streaming aggregate
+cannot express.  Spark groups each micro-batch by key, hands every group to a
+small pandas function with the key's state, and checkpoints the state with
+the query.  Per-call overhead is paid once per group, so customers are
+grouped into hash buckets and each customer's balance lives in the bucket's
+map state.
 """
 
 from __future__ import annotations
@@ -17,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tally.session import ship_package
 from tally.streaming.runner import ROCKSDB_PROVIDER, STATE_PROVIDER_KEY
@@ -28,8 +26,6 @@ STATE_CONF = {STATE_PROVIDER_KEY: ROCKSDB_PROVIDER}
 RUNNING_OUT = ("customer_id string, src_partition int, src_offset long, signed_cents long, "
                "seq_no long, balance_cents long")
 
-REPAIR_OUT = "src_partition int, src_offset long, transaction_time long, event_ms long"
-REPAIR_STATE = "last_valid long"
 
 
 def merge_order(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -133,37 +129,3 @@ def running_balance_stream(counted: DataFrame, buckets: int = RUNNING_BUCKETS) -
         (F.col("signed_cents").cast("decimal(20,0)") / 100).cast("decimal(18,2)").alias("signed_amount"),
         "seq_no",
         (F.col("balance_cents").cast("decimal(38,0)") / 100).cast("decimal(38,2)").alias("balance_after"))
-
-
-def _repairer(fallback_ms: int):
-    def repair(key, pdfs, state):
-        last = state.get[0] if state.exists else None
-        pdf = pd.concat(list(pdfs), ignore_index=True)
-        if pdf.empty:
-            return
-        pdf = pdf.sort_values("src_offset", kind="stable")
-        t = pdf["transaction_time"].astype("Int64")
-        valid = t.where(t >= 0)
-        carried = valid.ffill()
-        start = last if last is not None else fallback_ms
-        event = valid.fillna(carried).fillna(start).astype("int64")
-        if valid.notna().any():
-            state.update((int(valid.dropna().iloc[-1]),))
-        elif last is not None:
-            state.update((last,))
-        yield pd.DataFrame({
-            "src_partition": pdf["src_partition"].astype("int32").values,
-            "src_offset": pdf["src_offset"].astype("int64").values,
-            "transaction_time": t.values,
-            "event_ms": event.values,
-        })
-
-    return repair
-
-
-def repair_event_time_stream(positions: DataFrame, fallback_ms: int) -> DataFrame:
-    """Event time per position, carrying each partition's last valid time across batches."""
-    ship_package(positions.sparkSession)
-    return positions.select("src_partition", "src_offset", "transaction_time").groupBy(
-        "src_partition").applyInPandasWithState(
-        _repairer(fallback_ms), REPAIR_OUT, REPAIR_STATE, "append", GroupStateTimeout.NoTimeout)

@@ -80,12 +80,31 @@ def test_stream_repair_equals_batch(spark, log, tmp_path):
     folder = arrivals_in_offset_order(spark, log, str(tmp_path / "in"), 3)
     positions = once_per_position(stream_of(spark, folder).select(*CF.POSITION, "transaction_time"))
     out = str(tmp_path / "out")
-    drain(ST.repair_event_time_stream(positions, 9000).writeStream.format("parquet").option("path", out),
-          str(tmp_path / "cp"))
-    got = sorted(spark.read.parquet(out).collect())
+    SB.repair_event_times(spark, positions, out, str(tmp_path / "carry"), str(tmp_path / "cp"), 9000)
+    assert len(os.listdir(out)) >= 3
+    got = sorted(spark.read.parquet(out).drop("batch_id").collect())
     assert got == sorted(L.repair_event_time(log, 9000).collect())
 
 
+def test_stream_repair_carries_across_batches_and_restarts(spark, tmp_path):
+    from tests.builders import tx_rows
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    args = (out, str(tmp_path / "carry"), str(tmp_path / "cp"), 9000)
+    first = [(0, 0, "OPENING", "c", 1.0, False, -1), (0, 1, "OPENING", "c", 1.0, False, 500),
+             (1, 0, "OPENING", "c", 1.0, False, 70)]
+    tx_rows(spark, first).write.mode("append").parquet(folder)
+    def positions():
+        return once_per_position(
+            stream_of(spark, folder).select(*CF.POSITION, "transaction_time"))
+    SB.repair_event_times(spark, positions(), *args)
+    second = [(0, 2, "OPENING", "c", 1.0, False, -5), (1, 1, "OPENING", "c", 1.0, False, None),
+              (2, 0, "OPENING", "c", 1.0, False, -1)]
+    tx_rows(spark, second).write.mode("append").parquet(folder)
+    SB.repair_event_times(spark, positions(), *args)
+    got = {(r.src_partition, r.src_offset): r.event_ms for r in spark.read.parquet(out).collect()}
+    assert got == {(0, 0): 9000, (0, 1): 500, (1, 0): 70, (0, 2): 500, (1, 1): 70, (2, 0): 9000}
+
+
 def test_stream_running_balance_laws(spark, log, tmp_path):
     folder = arrivals_in_offset_order(spark, log, str(tmp_path / "in"), 3)
     counted = SB.counted_stream(stream_of(spark, folder),

@@ -92,14 +92,14 @@ def test_stream_repair_carries_across_batches_and_restarts(spark, tmp_path):
     args = (out, str(tmp_path / "carry"), str(tmp_path / "cp"), 9000)
     first = [(0, 0, "OPENING", "c", 1.0, False, -1), (0, 1, "OPENING", "c", 1.0, False, 500),
              (1, 0, "OPENING", "c", 1.0, False, 70)]
-    tx_rows(spark, first).write.mode("append").parquet(folder)
+    tx_rows(spark, first).coalesce(1).write.mode("append").parquet(folder)
     def positions():
         return once_per_position(
             stream_of(spark, folder).select(*CF.POSITION, "transaction_time"))
     SB.repair_event_times(spark, positions(), *args)
     second = [(0, 2, "OPENING", "c", 1.0, False, -5), (1, 1, "OPENING", "c", 1.0, False, None),
               (2, 0, "OPENING", "c", 1.0, False, -1)]
-    tx_rows(spark, second).write.mode("append").parquet(folder)
+    tx_rows(spark, second).coalesce(1).write.mode("append").parquet(folder)
     SB.repair_event_times(spark, positions(), *args)
     got = {(r.src_partition, r.src_offset): r.event_ms for r in spark.read.parquet(out).collect()}
     assert got == {(0, 0): 9000, (0, 1): 500, (1, 0): 70, (0, 2): 500, (1, 1): 70, (2, 0): 9000}

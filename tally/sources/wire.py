@@ -145,3 +145,13 @@ def encode_value(schema_id: int, schema_text: str, columns: dict[str, Column]) -
     names = list(columns)
     enc = _encoder(schema_id, schema_text, names)
     return enc(F.struct(*[c.alias(n) for n, c in columns.items()]))
+
+
+def as_transaction_log(decoded: DataFrame) -> DataFrame:
+    """Decoded messages in the transaction log's schema, ready for the
+    conformance and balance jobs (undecodable messages are left out)."""
+    ok = decoded.where(F.col("reason").isNull())
+    return ok.select(
+        "src_partition", "src_offset", "log_time",
+        F.col("msg_key").cast("string").alias("record_key"),
+        "transaction_type", "customer_id", "amount", "is_fraud", "transaction_time")

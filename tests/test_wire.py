@@ -90,3 +90,27 @@ def test_encoded_values_decode_back(spark):
     raw = df.select(value.alias("v")).first().v
     assert raw[:5] == b"\x00\x00\x00\x00\x0b"
     assert avro.decode(avro.parse_schema(TX_SCHEMA), bytes(raw[5:]))["amount"] == 10.25
+
+
+def test_kafka_rows_map_onto_framed_messages_and_back(spark):
+    import datetime as dt
+
+    from tally.sources.kafka import as_kafka_records, as_wire_records
+    fields = avro.parse_schema(TX_SCHEMA)
+    value = avro.frame(11, avro.encode(fields, {"transaction_type": "OPENING", "customer_id": "5",
+                                                "amount": 100.0, "is_fraud": False, "transaction_time": 9}))
+    now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    kafka = spark.createDataFrame(
+        [(None, value, "transactions", 3, 41, now, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp, "
+        "timestampType int")
+    wire = as_wire_records(kafka)
+    assert wire.columns == S.WIRE_RECORDS.fieldNames()
+    decoded = W.decode_transactions(wire, REGISTRY).first()
+    assert (decoded.src_partition, decoded.src_offset, decoded.customer_id, decoded.reason) == (3, 41, "5", None)
+    log = W.as_transaction_log(W.decode_transactions(wire, REGISTRY))
+    assert log.columns == S.TX_LOG.fieldNames()
+    assert log.first().transaction_time == 9
+    out = as_kafka_records(spark.createDataFrame([("5", value)], "customer_id string, msg_value binary"),
+                           "customer_id").first()
+    assert bytes(out.key) == b"5" and bytes(out.value) == value

@@ -6,6 +6,7 @@ from decimal import Decimal
 from tally.operators import conform as CF
 from tests.builders import tx_rows
 
+# A valid record made up for the test; each case below breaks one field.
 GOOD = ("OPENING", "12", 10.0, False, 1_000)
 
 

@@ -46,6 +46,8 @@ def test_round_trip(t, c, a, f, ms, ch):
     assert avro.decode(fields, avro.encode(fields, rec)) == rec
 
 
+# Corrupted bodies, made up for the test: empty, cut short, enum index out of
+# range, and a byte left over after the record.
 @pytest.mark.parametrize("body", [b"", b"\x02\x04", b"\x06\x00" + bytes(8) + b"\x00\x00",
                                   b"\x02\x00" + bytes(8) + b"\x00\x00\x00"])
 def test_bad_bodies(body):
@@ -63,6 +65,7 @@ def test_decode_reasons_and_fields(spark):
         "transaction_type": "OPENING", "customer_id": "8", "amount": 3.0, "is_fraud": True,
         "transaction_time": 6, "channel": "web"}))
     balance = avro.frame(13, avro.encode(avro.parse_schema(BALANCE_SCHEMA), {"customer_id": "7", "amount": 1.0}))
+    # Messages made up for the test, most of them deliberately broken.
     values = {
         0: good, 1: v3, 2: None, 3: b"", 4: b"\x00\x00", 5: b"\x01" + good[1:],
         6: b"\x00" + struct.pack(">i", 99) + good[5:], 7: balance, 8: good[:-1], 9: good + b"\x00",

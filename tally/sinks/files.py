@@ -59,3 +59,34 @@ def read_batches(spark: SparkSession, path: str, schema_ddl: str) -> DataFrame:
             return spark.createDataFrame([], f"{schema_ddl}, batch_id bigint")
         raise
     return df.withColumn("batch_id", F.col("batch_id").cast("long"))
+
+
+# Spark's Avro file source; the short name needs the spark-avro module
+# registered, the class name works wherever the class is on the classpath.
+AVRO_FORMATS = ("avro", "org.apache.spark.sql.avro.AvroFileFormat")
+
+
+def write_avro_archive(df: DataFrame, path: str, compression: str = "snappy") -> None:
+    """Archive rows as Avro files (schema embedded in each file)."""
+    last_error = None
+    for fmt in AVRO_FORMATS:
+        try:
+            df.write.mode("overwrite").format(fmt).option("compression", compression).save(path)
+            return
+        except Exception as e:  # the short name is missing without spark-avro
+            last_error = e
+    raise last_error
+
+
+def read_avro_archive(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """Read an Avro archive back, with a declared schema when given."""
+    last_error = None
+    for fmt in AVRO_FORMATS:
+        try:
+            reader = spark.read.format(fmt)
+            if schema is not None:
+                reader = reader.schema(schema)
+            return reader.load(path)
+        except Exception as e:
+            last_error = e
+    raise last_error

@@ -68,3 +68,16 @@ def test_key_buckets_keep_a_key_together(spark, tmp_path):
     assert back.count() == 3000
     assert back.groupBy("customer_id").agg(F.countDistinct("bucket").alias("n")).where("n > 1").count() == 0
     assert sorted(r.bucket for r in back.select("bucket").distinct().collect()) == [0, 1, 2, 3, 4]
+
+
+def test_avro_archive_round_trip(spark, tmp_path):
+    import os
+
+    from tally.operators import conform as CF
+    from tally.sinks.files import read_avro_archive, write_avro_archive
+    from tests.conftest import data_root
+    tx = CF.conform(spark.read.parquet(os.path.join(data_root(), "sf0.001", "tx_log.parquet")))
+    path = str(tmp_path / "archive")
+    write_avro_archive(tx, path)
+    back = read_avro_archive(spark, path, tx.schema)
+    assert sorted(back.collect()) == sorted(tx.collect())

@@ -116,3 +116,31 @@ def valid_non_fraud(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """
     passing = raw.where(is_valid() & ~F.coalesce(F.col("is_fraud"), F.lit(False)))
     return distinct_positions(passing.select(*conformed_columns(keep)))
+
+
+RAW_COLUMNS = ["src_partition", "src_offset", "log_time", "transaction_type", "customer_id",
+               "amount", "is_fraud", "transaction_time"]
+
+
+def write_outcomes(raw: DataFrame, path: str) -> None:
+    """Write every distinct position once, with its reject reason, into
+    ``outcome=valid`` and ``outcome=rejected`` folders under ``path``.
+
+    One scan and one de-duplication serve both outputs; the rejected folder is
+    the quarantine, holding the raw values unchanged with the first reason.
+    """
+    classified = distinct_positions(raw.select(*RAW_COLUMNS, reject_reason().alias("reject_reason")))
+    outcome = F.when(F.col("reject_reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    classified.withColumn("outcome", outcome).write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
+def read_valid_outcomes(spark, path: str) -> DataFrame:
+    """The valid positions written by :func:`write_outcomes`, conformed."""
+    return spark.read.parquet(f"{path}/outcome=valid").select(*conformed_columns())
+
+
+def read_rejected_outcomes(spark, path: str) -> DataFrame:
+    """The quarantine written by :func:`write_outcomes`."""
+    return spark.read.parquet(f"{path}/outcome=rejected").select(
+        "src_partition", "src_offset", "reject_reason", "transaction_type",
+        "customer_id", "amount", "is_fraud", "transaction_time")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tally.operators import conform as CF
 from tally.operators import log_audit as L
 from tally.plans.common import raw_log
+from tally.session import work_dir
 
 FALLBACK_MS = 9000
 
@@ -52,8 +53,14 @@ def epoch_millis_time(spark: SparkSession, root: str) -> DataFrame:
 
 
 def conform_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Raw records conformed to the record schema, one per distinct position."""
-    return CF.conform(raw_log(spark, root))
+    """Raw records conformed to the record schema, one per distinct position.
+
+    Every position is classified once and written out; failing records land
+    in the quarantine folder beside the valid ones, with their reason.
+    """
+    path = work_dir(spark, "conformance")
+    CF.write_outcomes(raw_log(spark, root), path)
+    return CF.read_valid_outcomes(spark, path)
 
 
 def conform_rejects(spark: SparkSession, root: str) -> DataFrame:

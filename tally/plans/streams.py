@@ -57,7 +57,7 @@ def emit_balance_changelog(spark: SparkSession, root: str) -> DataFrame:
     """Per micro-batch, the new absolute balance of every customer it touched."""
     out, cp = _dirs(spark, "balance-changelog")
     counted = SB.counted_stream(read_stream(spark, root, "tx_log"))
-    SB.write_changelog(SB.balance_updates(counted), out, cp)
+    SB.write_changelog(SB.balance_updates(counted), out, cp, key="customer_id")
     return read_batches(spark, out, SB.BALANCE_DDL).select("batch_id", "customer_id", "amount")
 
 

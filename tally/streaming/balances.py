@@ -66,9 +66,15 @@ def net_balance_updates(counted: DataFrame) -> DataFrame:
         "customer_id", (F.col("_credit") - F.col("_debit")).cast("double").alias("balance"))
 
 
-def write_changelog(updates: DataFrame, changelog_path: str, checkpoint: str) -> None:
-    """Run ``updates`` in update mode, writing each micro-batch's changed rows."""
+def write_changelog(updates: DataFrame, changelog_path: str, checkpoint: str,
+                    key: str | None = None) -> None:
+    """Run ``updates`` in update mode, writing each micro-batch's changed rows.
+
+    With ``key``, each record also carries it as its message key ``msg_key``.
+    """
     def sink(batch: DataFrame, batch_id: int) -> None:
+        if key is not None:
+            batch = batch.select(F.col(key).alias("msg_key"), *batch.columns)
         write_batch(batch, changelog_path, batch_id)
 
     drain(updates.writeStream.outputMode("update").foreachBatch(sink), checkpoint)

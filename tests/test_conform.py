@@ -75,3 +75,15 @@ def test_outputs_partition_the_positions(spark):
     assert kept.isdisjoint(rejected)
     assert kept | rejected == {(0, i) for i in range(4)}
     assert CF.conform(df).count() == 2
+
+
+def test_outcome_folders_hold_valid_rows_and_quarantine(spark, tmp_path):
+    rows = [(0, i, t, "c", a, None, 5) for i, (t, a) in enumerate(
+        [("OPENING", 1.0), ("bad", 1.0), ("DEPOSIT", math.nan), ("WITHDRAW", None)])]
+    rows.append(rows[0])
+    df = tx_rows(spark, rows)
+    path = str(tmp_path / "outcomes")
+    CF.write_outcomes(df, path)
+    assert sorted(CF.read_valid_outcomes(spark, path).collect()) == sorted(CF.conform(df).collect())
+    got = sorted((r.src_offset, r.reject_reason) for r in CF.read_rejected_outcomes(spark, path).collect())
+    assert got == [(1, "bad_type"), (2, "bad_amount")]

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 END = np.zeros(1, "<u4").tobytes()
 WORDS_KEPT = 500_000
 # White space as tokenizers see it; no token has white space behind another character.
-SPACE = "\t\n\x0b\x0c\r \x85\xa0  -     　"
+SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 

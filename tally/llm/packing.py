@@ -72,19 +72,22 @@ def best_fit(lengths: np.ndarray, room: Room) -> tuple[np.ndarray, np.ndarray]:
 
 
 def pieces(text: Column, tokenizer_file: str, longest: int) -> Column:
-    """Token ids of a text with id 0 at the end, in pieces of ``longest`` ids.
+    """Token ids of a text with id 0 at the end, in pieces of ``longest`` ids: an array
+    of (start, ids).
 
     Only the first piece may be shorter.  A null text has id 0 alone.
     """
-    @arrow_udf("array<binary>")
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("ids", pa.binary())]))
+
+    @arrow_udf("array<struct<start: bigint, ids: binary>>")
     def cut(texts: pa.Array) -> pa.Array:
         coder, out = text_encoder(tokenizer_file), []
         for t in texts:
             ids = coder.encode(t.as_py() or "") + END
             first = len(ids) % (4 * longest)
             at = [*([0] if first else []), *range(first, len(ids), 4 * longest)]
-            out.append([ids[a:b] for a, b in zip(at, [*at[1:], len(ids)], strict=True)])
-        return pa.array(out, pa.list_(pa.binary()))
+            out.append([{"start": a // 4, "ids": ids[a:b]} for a, b in zip(at, [*at[1:], len(ids)], strict=True)])
+        return pa.array(out, kind)
 
     return cut(text)
 
@@ -119,10 +122,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, room: Room = Room()) ->
     length, ids_crc32, sequence_id and offset.
     """
     cut = docs.select("doc_id", pieces(F.col("text"), tokenizer_file, room.tokens).alias("parts"))
-    rows = cut.select("doc_id", F.octet_length(F.element_at("parts", 1)).alias("first"),
-                      F.posexplode("parts").alias("piece", "ids"))
-    n = (F.octet_length("ids") / 4).cast("long")
-    start = F.when(F.col("piece") == 0, 0).otherwise(
-        (F.col("first") / 4).cast("long") + (F.col("piece") - 1) * room.tokens).cast("long")
-    return pack(rows.select("doc_id", "piece", start.alias("start"), n.alias("length"),
-                            F.crc32("ids").alias("ids_crc32")), room)
+    rows = cut.select("doc_id", F.posexplode("parts").alias("piece", "part"))
+    return pack(rows.select(
+        "doc_id", "piece", "part.start", (F.octet_length("part.ids") / 4).cast("long").alias("length"),
+        F.crc32("part.ids").alias("ids_crc32")), room)

@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import functools
 import re
+import string
+import struct
+from collections.abc import Iterable
 
-import numpy as np
 from tokenizers import Tokenizer
 
-END = np.zeros(1, "<u4").tobytes()
+END = bytes(4)
 WORDS_KEPT = 500_000
 # White space as tokenizers see it; no token has white space behind another character.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 
 
+# Signs that no token joins to the letters before them; an apostrophe may be joined.
+SIGNS = "".join(c for c in string.punctuation if c != "'")
+
+
 class Irregular(Exception):
     """White space next to white space: its tokens depend on both sides."""
 
@@ -35,17 +41,26 @@ class Chunks(dict):
     def __init__(self, tokenizer: Tokenizer, lead: str = ""):
         super().__init__()
         self.tokenizer, self.lead, self.letters = tokenizer, lead, byte_letters()
+        self.start = "".join(self.letters[b] for b in lead.encode())
+        self.signs = functools.lru_cache(maxsize=10_000)(
+            lambda signs: self.ids_of(tokenizer.encode(signs, add_special_tokens=False).ids))
+
+    @staticmethod
+    def ids_of(ids: Iterable[int]) -> bytes:
+        return struct.pack(f"<{len(ids := tuple(ids))}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if self.lead and (not word or word[0].isspace() or word[-1].isspace()):
             raise Irregular
-        chunk = self.lead + word
-        if word.isalpha() and self.lead != "\n":  # one run of letters needs no splitting
-            whole = "".join(map(self.letters.__getitem__, chunk.encode()))
-            ids = [t.id for t in self.tokenizer.model.tokenize(whole)]
+        core = word.rstrip(SIGNS)
+        if core.isalpha() and self.lead != "\n":
+            if core != word:
+                value = self[core] + self.signs(word[len(core):])
+            else:  # one run of letters needs no splitting
+                letters = word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
+                value = self.ids_of(t.id for t in self.tokenizer.model.tokenize(self.start + letters))
         else:
-            ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        value = np.array(ids, "<u4").tobytes()
+            value = self.ids_of(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids)
         if len(self) < WORDS_KEPT:
             self[word] = value
         return value

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import bpe, language_id, packing, token_shards, top_k, toxicity
+from tally.llm import bpe, language_id, packing, repeated_passages, token_shards, top_k, toxicity
 from tally.session import ship_package, work_dir
 from tally.sources import read_table
 
@@ -84,3 +84,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens."""
     ship_package(spark)
     return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages of 35 words that occur again."""
+    ship_package(spark)
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    return repeated_passages.remove_repeats(docs, 35).select(
+        "doc_id", "left.n_words", "left.n_removed", F.sha2(F.col("left.text").cast("binary"), 256).alias("kept_sha256"))

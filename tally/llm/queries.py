@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tally.llm import bpe, language_id, packing, repeated_passages, token_shards, top_k, toxicity
+from tally.llm import (
+    bpe,
+    language_id,
+    near_duplicates,
+    packing,
+    repeated_passages,
+    token_shards,
+    top_k,
+    toxicity,
+)
 from tally.session import ship_package, work_dir
 from tally.sources import read_table
 
@@ -92,3 +101,9 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     docs = read_table(spark, root, "documents").select("doc_id", "text")
     return repeated_passages.remove_repeats(docs, 35).select(
         "doc_id", "left.n_words", "left.n_removed", F.sha2(F.col("left.text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def document_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Near-duplicate group of every document: three-word shingles, similarity of 0.85 or more."""
+    ship_package(spark)
+    return near_duplicates.near_duplicates(read_table(spark, root, "documents"), 3, 85)

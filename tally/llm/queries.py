@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tally.llm import (
     bpe,
+    fingerprints,
     language_id,
     near_duplicates,
     packing,
@@ -16,6 +17,7 @@ from tally.llm import (
     token_shards,
     top_k,
     toxicity,
+    url_filter,
 )
 from tally.session import ship_package, work_dir
 from tally.sources import read_table
@@ -107,3 +109,29 @@ def document_groups(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, similarity of 0.85 or more."""
     ship_package(spark)
     return near_duplicates.near_duplicates(read_table(spark, root, "documents"), 3, 85)
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's url is allowed or blocked, by rule or by the rules for its aliases."""
+    rules = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
+             ("net", "/es/", "block"), ("net", "/fr/", "block")]
+    pages = read_table(spark, root, "pages").select("page_id", "url", "html")
+    return url_filter.judge(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprints of every document and of an edited copy, whose second half comes from the next document."""
+    docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    known = fingerprints.lexicon(docs).scalar()
+    both = fingerprints.with_next(
+        docs, lambda df: fingerprints.with_fingerprint(df, F.col("text"), known, "own"), ["text", "own"])
+    n = F.char_length("text")
+    half = F.floor(n / 2).cast("int")
+    edited = F.concat(F.left("text", n - half), F.left("next_text", half))
+    both = both.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "own", "next_own")
+    both = fingerprints.with_fingerprint(both, F.col("edited"), known, "changed")
+    return both.select(
+        "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"),
+        fingerprints.printed("own").alias("fingerprint"), fingerprints.printed("changed").alias("edited_fingerprint"),
+        fingerprints.likeness("own", "changed").alias("near_edited"),
+        fingerprints.likeness("own", "next_own").alias("near_next"))

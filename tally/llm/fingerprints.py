@@ -9,6 +9,8 @@ short and long documents both meet some with a few terms.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,9 +34,10 @@ def terms(text: Column) -> Column:
     return F.array_distinct(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(TERMS)).cast("int")))
 
 
-def lexicon(docs: DataFrame, text: str = "text", common: float = 0.02, rare: float = 0.0002) -> DataFrame:
-    """One row: the terms found in more than a share ``rare`` and at most a share
-    ``common`` of ``docs``, and in two of them at least, as an array of bits."""
+def lexicon(docs: DataFrame, text: str = "text", common: float = 0.02, rare: float = 0.0002) -> Column:
+    """The terms found in more than a share ``rare`` and at most a share ``common``
+    of ``docs``, and in two of them at least: a constant array of bits, half a
+    megabyte for any corpus."""
     n = docs.count()
     counts = docs.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
     inside = counts.where((F.col("count") >= max(2, rare * n)) & (F.col("count") <= max(2, common * n)))
@@ -43,7 +46,13 @@ def lexicon(docs: DataFrame, text: str = "text", common: float = 0.02, rare: flo
         F.bit_or(F.call_function("shiftleft", place, F.col("term").bitwiseAND(63))).alias("bits"))
     rows = docs.sparkSession.range(WORDS_OF_BITS).join(bits, "id", "left").select(
         F.struct("id", F.coalesce("bits", F.lit(0).cast("long")).alias("bits")).alias("row"))
-    return rows.agg(F.transform(F.array_sort(F.collect_list("row")), lambda r: r.bits).alias("lexicon"))
+    bits = F.transform(F.array_sort(F.collect_list("row")), lambda r: r.bits.cast("string"))
+    return F.split(F.lit(rows.agg(F.array_join(bits, ",")).first()[0]), ",").cast("array<bigint>")
+
+
+def thinned(size: int) -> Callable[[Column, Column], Column]:
+    """Keeps one term in ``size`` of an array, others for each k."""
+    return lambda found, k: F.filter(found, lambda t: F.pmod(F.xxhash64(t, k), F.lit(size)) == 0)
 
 
 def with_fingerprint(df: DataFrame, text: Column, known: Column, name: str) -> DataFrame:
@@ -58,8 +67,7 @@ def with_fingerprint(df: DataFrame, text: Column, known: Column, name: str) -> D
     df = df.withColumn("_left", F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.col("_left")))
     hashes = []
     for i, size in enumerate(SIZES):
-        df = df.withColumn("_left", F.transform("_left", lambda found, k, size=size: F.filter(
-            found, lambda t: F.pmod(F.xxhash64(t, k), F.lit(size)) == 0)))
+        df = df.withColumn("_left", F.transform("_left", thinned(size)))
         df = df.withColumn(f"_hash{i}", F.transform("_left", lambda found: F.hash(found)))
         hashes.append(f"_hash{i}")
     return df.withColumn(name, F.concat(*hashes)).drop("_all", "_some", "_left", *hashes)
@@ -80,7 +88,7 @@ def printed(fingerprint: str) -> Column:
     return F.array_join(F.transform(fingerprint, lambda x: F.lpad(F.hex(x.cast("long").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
-def with_next(docs: DataFrame, add: callable, columns: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, add: Callable[[DataFrame], DataFrame], columns: list[str]) -> DataFrame:
     """Give each row of ``docs`` (doc_id, text) the ``columns`` of the next, by descending doc_id.
 
     They come in ``next_`` columns; after the last row comes the first.  Equal ids

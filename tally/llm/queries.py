@@ -122,7 +122,7 @@ def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def edited_fingerprints(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, whose second half comes from the next document."""
     docs = read_table(spark, root, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    known = fingerprints.lexicon(docs).scalar()
+    known = fingerprints.lexicon(docs)
     both = fingerprints.with_next(
         docs, lambda df: fingerprints.with_fingerprint(df, F.col("text"), known, "own"), ["text", "own"])
     n = F.char_length("text")

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.llm.shared import components, saved
-from tally.llm.words import hashes, mixed, runs
+from tally.llm.words import mixed, runs, words_of
 
 # At a similarity of 0.8, two texts miss each other in all bands once in 20,000 pairs,
 # and at 0.85 once in 4 million.
@@ -39,7 +39,7 @@ def shingles(text: str | None, width: int) -> np.ndarray:
 
     A text with fewer words has one shingle, all of it; without words it has none.
     """
-    words = hashes.of((text or "").encode().lower().split())
+    words = words_of((text or "").encode().lower())[2]
     return np.unique(runs(words, min(width, len(words)))) if len(words) else words
 
 
@@ -130,7 +130,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                   "shingle-sets")
     full = found.where("n_shingles > 0 and doc_id is not null")
     # one document stands for all with the same set
-    sets = full.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    sets = saved(full.groupBy("digest").agg(F.min("doc_id").alias("first")), "distinct-sets")
     twins = full.select("doc_id", "digest").join(sets, "digest").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
     twins = saved(twins.where("a <> b"), "equal-sets")
     alone = full.join(twins.select(F.col("b").alias("doc_id")).distinct(), "doc_id", "left_anti")
@@ -146,7 +146,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     met = met.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
     met = met.where("cuts = 1 or own <> other").select(
         F.col("id").alias("doc_id"), "component", F.least("own", "other").alias("one"), F.greatest("own", "other").alias("two"))
-    blocks = docs.join(met, "doc_id").groupBy("component", "one", "two")
+    # met grows with the documents: sorting both sides works alike at every size
+    blocks = docs.join(met.hint("merge"), "doc_id").groupBy("component", "one", "two")
     links = blocks.applyInArrow(lambda t: links_in(t, width, percent), "a long, b long")
     groups = components(links.union(twins)).select(F.col("id").alias("doc_id"), "component")
     out = found.select("doc_id", "n_shingles").join(groups, "doc_id", "left")

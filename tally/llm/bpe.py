@@ -19,8 +19,8 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
-from tally.llm.shared import CACHE_ENTRIES
-
+# Words, and runs of letters in them, whose ids a worker keeps.
+KEPT = 400_000
 NO_PAIR = 1 << 62
 
 
@@ -99,12 +99,13 @@ class Encoder(dict):
         self.pieces: dict[str, list[int]] = {}
 
     def piece(self, letters: str) -> list[int]:
-        if letters not in self.pieces:
-            if len(self.pieces) >= CACHE_ENTRIES:
-                self.pieces.clear()
+        found = self.pieces.get(letters)
+        if found is None:
             symbols = [*letters[:-1], letters[-1] + self.suffix]
-            self.pieces[letters] = merge_pairs([self.vocabulary[s] for s in symbols], self.ranks)
-        return self.pieces[letters]
+            found = merge_pairs([self.vocabulary[s] for s in symbols], self.ranks)
+            if len(self.pieces) < KEPT:
+                self.pieces[letters] = found
+        return found
 
     def __missing__(self, word: str) -> bytes:
         ids: list[int] = []
@@ -114,9 +115,9 @@ class Encoder(dict):
             else:
                 for letters, _ in self.split(self.normalize(part)):
                     ids += self.piece(letters)
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        value = self[word] = np.array(ids, "<u4").tobytes()
+        value = np.array(ids, "<u4").tobytes()
+        if len(self) < KEPT:  # words seen first are the frequent ones
+            self[word] = value
         return value
 
     def encode(self, text: str) -> bytes:

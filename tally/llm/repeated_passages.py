@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from tally.llm.shared import saved
-from tally.llm.words import hashes, mixed, runs, smallest, words_of
+from tally.llm.words import mixed, runs, smallest, words_of
 
 # Words of a minimiser.
 RUN = 4
@@ -40,9 +40,9 @@ def strings_of(words: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray,
     return least[first], first, np.diff(first, append=len(least))
 
 
-def texts_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, np.ndarray]]:
+def texts_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
     for doc_id, check, text in zip(batch["doc_id"].to_pylist(), batch["check"].to_pylist(), batch["text"], strict=True):
-        yield doc_id, check, hashes.of(words_of(text.as_py()))
+        yield doc_id, check, (text.as_py() or "").encode()
 
 
 def numbers(array: np.ndarray, kind: pa.DataType) -> pa.Array:
@@ -52,42 +52,37 @@ def numbers(array: np.ndarray, kind: pa.DataType) -> pa.Array:
 def minimisers(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     """How often each minimiser begins a packed string, batch by batch."""
     for batch in batches:
-        found = [strings_of(words, window)[0] for _, _, words in texts_of(batch)]
+        found = [strings_of(words_of(text)[2], window)[0] for _, _, text in texts_of(batch)]
         value, n = np.unique(np.concatenate([np.zeros(0, np.uint64), *found]), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(value.view(np.int64)), pa.array(n)], names=["minimiser", "n"])
 
 
 def packed(batches: Iterator[pa.RecordBatch], window: int, frequent: np.ndarray, buckets: int) -> Iterator[pa.RecordBatch]:
     """Packed strings of each batch, put together by bucket and compressed."""
-    squeeze = zstandard.ZstdCompressor(level=1).compress
+    squeeze = zstandard.ZstdCompressor(level=3).compress
     for batch in batches:
-        places, keys, texts, at = [], [], [], []
-        offset = 0
-        for doc_id, check, words in texts_of(batch):
+        places, keys, strings = [], [], []
+        for doc_id, check, text in texts_of(batch):
+            begin, end, words = words_of(text)
             key, first, n = strings_of(words, window)
             rare = ~np.isin(key, frequent)
-            place = np.zeros(rare.sum(), PLACE)
-            place["doc_id"], place["check"] = doc_id, check
-            place["start"], place["windows"] = first[rare], n[rare]
+            key, first, n = key[rare], first[rare], n[rare]
+            place = np.zeros(len(key), PLACE)
+            place["doc_id"], place["check"], place["start"], place["windows"] = doc_id, check, first, n
             places.append(place)
-            keys.append(key[rare])
-            at.append(first[rare] + offset)
-            texts.append(words)
-            offset += len(words)
-        if not offset:
+            keys.append(key)
+            strings += [text[a:b] for a, b in zip(begin[first].tolist(), end[first + n + window - 2].tolist(), strict=True)]
+        if not strings:
             continue
-        place, text, at = np.concatenate(places), np.concatenate(texts), np.concatenate(at)
         bucket = (mixed(np.concatenate(keys)) % np.uint64(buckets)).astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        place, at, bucket = place[order], at[order], bucket[order]
-        edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1))
+        place, bucket = np.concatenate(places)[order], bucket[order]
+        edges = np.flatnonzero(np.diff(bucket, prepend=-1, append=-1)).tolist()
         for a, b in zip(edges[:-1], edges[1:], strict=True):
-            size = place["windows"][a:b].astype(np.int64) + window - 1
-            ends = np.cumsum(size)
-            words = text[np.repeat(at[a:b] - (ends - size), size) + np.arange(ends[-1])]
+            words = b" ".join([strings[i] for i in order[a:b].tolist()])
             yield pa.RecordBatch.from_arrays(
                 [pa.array([bucket[a]]), pa.array([b - a], pa.int32()),
-                 pa.array([squeeze(place[a:b].tobytes() + words.tobytes())], pa.binary())],
+                 pa.array([squeeze(place[a:b].tobytes() + words)], pa.binary())],
                 names=["bucket", "strings", "data"])
 
 
@@ -98,7 +93,7 @@ def repeats_in(table: pa.Table, window: int) -> pa.Table:
     for n, data in zip(table["strings"].to_pylist(), table["data"], strict=True):
         raw = expand(data.as_py())
         places.append(np.frombuffer(raw, PLACE, n))
-        texts.append(np.frombuffer(raw, np.uint64, offset=n * PLACE.itemsize))
+        texts.append(words_of(raw[n * PLACE.itemsize:])[2])
     place, words = np.concatenate(places), np.concatenate(texts)
     count = place["windows"].astype(np.int64)
     string = np.repeat(np.arange(len(place)), count)
@@ -127,7 +122,8 @@ def repeats_in(table: pa.Table, window: int) -> pa.Table:
 def frequent_windows(batches: Iterator[pa.RecordBatch], window: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
     """Every window whose minimiser is frequent, by two hashes of its words."""
     for batch in batches:
-        for doc_id, check, words in texts_of(batch):
+        for doc_id, check, text in texts_of(batch):
+            words = words_of(text)[2]
             key, first, n = strings_of(words, window)
             hot = np.isin(key, frequent)
             size = n[hot]
@@ -177,7 +173,7 @@ def without(text: Column, stretches: Column) -> Column:
     def kept(texts: pa.Array, covers: pa.Array) -> pa.Array:
         out = []
         for text, cover in zip(texts, covers, strict=True):
-            words = words_of(text.as_py())
+            words = (text.as_py() or "").encode().split()
             left, at = [], 0
             for start, end in sorted((s["start"], s["end"]) for s in cover.as_py() or ()):
                 left += words[at:start]

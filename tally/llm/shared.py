@@ -1,17 +1,12 @@
-"""Steps that several corpus operators share: saved tables, word hashes, components."""
+"""Steps that several corpus operators share: saved tables and connected components."""
 
 from __future__ import annotations
 
-import numpy as np
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.session import work_dir
 
-# Entries that a worker's word cache holds before it starts afresh.
-CACHE_ENTRIES = 400_000
-
 
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
@@ -24,19 +19,6 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-class WordHashes(dict):
-    """64-bit hash of each word, kept for words that come again."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= CACHE_ENTRIES:
-            self.clear()
-        value = self[word] = xxhash.xxh3_64_intdigest(word)
-        return value
-
-    def of(self, words: list[bytes]) -> np.ndarray:
-        return np.fromiter(map(self.__getitem__, words), np.uint64, len(words))
-
-
 def components(edges: DataFrame) -> DataFrame:
     """Connected components of undirected ``edges`` (a, b): one row (id, component) per node.
 

@@ -45,6 +45,13 @@ def texts_of(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
         yield doc_id, check, (text.as_py() or "").encode()
 
 
+def member(keys: np.ndarray, ordered: np.ndarray) -> np.ndarray:
+    """Which keys are among ``ordered``."""
+    if not len(ordered):
+        return np.zeros(len(keys), bool)
+    return ordered[np.minimum(np.searchsorted(ordered, keys), len(ordered) - 1)] == keys
+
+
 def numbers(array: np.ndarray, kind: pa.DataType) -> pa.Array:
     return pa.array(array.astype(kind.to_pandas_dtype(), copy=False), kind)
 
@@ -65,7 +72,7 @@ def packed(batches: Iterator[pa.RecordBatch], window: int, frequent: np.ndarray,
         for doc_id, check, text in texts_of(batch):
             begin, end, words = words_of(text)
             key, first, n = strings_of(words, window)
-            rare = ~np.isin(key, frequent)
+            rare = ~member(key, frequent)
             key, first, n = key[rare], first[rare], n[rare]
             place = np.zeros(len(key), PLACE)
             place["doc_id"], place["check"], place["start"], place["windows"] = doc_id, check, first, n
@@ -119,28 +126,47 @@ def repeats_in(table: pa.Table, window: int) -> pa.Table:
                      numbers(start, pa.int32()), numbers(end, pa.int32())], names=["doc_id", "check", "start", "end"])
 
 
-def frequent_windows(batches: Iterator[pa.RecordBatch], window: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
-    """Every window whose minimiser is frequent, by two hashes of its words."""
+def frequent_strings(batches: Iterator[pa.RecordBatch], window: int, frequent: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """Every string whose minimiser is frequent, as two hashes of each of its windows."""
+    kind = pa.list_(pa.int64())
     for batch in batches:
+        rows = []
         for doc_id, check, text in texts_of(batch):
             words = words_of(text)[2]
             key, first, n = strings_of(words, window)
-            hot = np.isin(key, frequent)
-            size = n[hot]
-            at = np.repeat(first[hot] - (np.cumsum(size) - size), size) + np.arange(size.sum())
-            if len(at):
-                one, two = (runs(words ^ np.uint64(salt), window)[at].view(np.int64) for salt in (0, BIT))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([doc_id] * len(at), pa.int64()), pa.array([check] * len(at), pa.int64()),
-                     numbers(at, pa.int32()), pa.array(one), pa.array(two)],
-                    names=["doc_id", "check", "start", "one", "two"])
+            hot = member(key, frequent)
+            if hot.any():
+                one, two = (runs(words ^ np.uint64(salt), window).view(np.int64) for salt in (0, 1 << 40))
+                rows += [(doc_id, check, a, one[a:a + k], two[a:a + k])
+                         for a, k in zip(first[hot].tolist(), n[hot].tolist(), strict=True)]
+        if rows:
+            columns = zip(*rows, strict=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), kind, kind), strict=True)],
+                names=["doc_id", "check", "start", "ones", "twos"])
 
 
-BIT = 1 << 40
+def repeats_among(strings: DataFrame, window: int) -> DataFrame:
+    """Stretches of words that repeated windows of frequent strings cover.
+
+    Equal strings are counted first and looked at once, so copies cost no more
+    than one row each, and windows are counted over different strings.
+    """
+    strings = saved(strings.withColumns({"one": F.xxhash64("ones"), "two": F.xxhash64("twos")}), "frequent-strings")
+    kinds = strings.groupBy("one", "two").agg(
+        F.count("*").alias("n"), F.first("ones").alias("ones"), F.first("twos").alias("twos"))
+    each = saved(kinds.select("one", "two", "n", F.posexplode(F.arrays_zip("ones", "twos")).alias("at", "w")),
+                 "frequent-windows")
+    again = each.groupBy("w").agg(F.sum("n").alias("n")).where("n > 1").select("w")
+    places = each.join(again, "w").groupBy("one", "two").agg(F.collect_list("at").alias("places"))
+    return strings.select("doc_id", "check", "start", "one", "two").join(places, ["one", "two"]).select(
+        "doc_id", "check", F.transform("places", lambda at: F.struct(
+            (F.col("start") + at).alias("start"), (F.col("start") + at + window).alias("end"))).alias("stretches"))
 
 
 def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
-    """Stretches [start, end) of words that repeated windows cover, for (doc_id, check, text)."""
+    """Stretches [start, end) of words that repeated windows cover, for (doc_id, check, text):
+    rows of doc_id, check and an array of stretches."""
     spark = docs.sparkSession
     counts = docs.mapInArrow(lambda b: minimisers(b, window), "minimiser long, n long")
     counts = saved(counts.groupBy("minimiser").agg(F.sum("n").alias("n")).where("n > 1"), "minimiser-counts")
@@ -155,13 +181,12 @@ def repeated_stretches(docs: DataFrame, window: int) -> DataFrame:
     cold = (docs.mapInArrow(lambda b: packed(b, window, known.value, buckets), PACKED)
             .groupBy("bucket").applyInArrow(lambda t: repeats_in(t, window),
                                             "doc_id long, check long, start int, end int"))
+    cold = cold.select("doc_id", "check", F.array(F.struct("start", "end")).alias("stretches"))
     if not len(frequent):
         return cold
-    hot = docs.mapInArrow(lambda b: frequent_windows(b, window, known.value),
-                          "doc_id long, check long, start int, one long, two long")
-    again = hot.groupBy("one", "two").count().where("count > 1").select("one", "two")
-    return cold.union(hot.join(again, ["one", "two"]).select(
-        "doc_id", "check", "start", (F.col("start") + window).alias("end")))
+    hot = docs.mapInArrow(lambda b: frequent_strings(b, window, known.value),
+                          "doc_id long, check long, start int, ones array<long>, twos array<long>")
+    return cold.union(repeats_among(hot, window))
 
 
 def without(text: Column, stretches: Column) -> Column:
@@ -197,6 +222,6 @@ def remove_repeats(docs: DataFrame, window: int = 50) -> DataFrame:
     key = F.coalesce("doc_id", F.lit(-1)).cast("long")
     found = repeated_stretches(docs.select(key.alias("doc_id"), check.alias("check"), "text"), window)
     found = found.groupBy(F.col("doc_id").alias("_doc"), F.col("check").alias("_check")).agg(
-        F.collect_list(F.struct("start", "end")).alias("_stretches"))
+        F.flatten(F.collect_list("stretches")).alias("_stretches"))
     both = docs.drop("left").join(found, (key == F.col("_doc")) & (check == F.col("_check")), "left")
     return both.withColumn("left", without(F.col("text"), F.col("_stretches"))).drop("_doc", "_check", "_stretches")

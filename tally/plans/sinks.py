@@ -56,7 +56,7 @@ def upsert_serving_balances(spark: SparkSession, root: str) -> DataFrame:
     table = balance_table(spark, f"{work_dir(spark, 'serving')}/{S.BALANCE_TOPIC}")
     table.create(read_table(spark, root, "served_balances"))
     batch = B.account_balance(counted(spark, root))
-    table.upsert(batch, batch_id=0)
+    table.upsert(batch)
     return table.read()
 
 
@@ -64,5 +64,5 @@ def create_serving_table(spark: SparkSession, root: str) -> DataFrame:
     """First load of balances into a serving table created on demand."""
     table = balance_table(spark, f"{work_dir(spark, 'serving')}/{S.BALANCE_TOPIC}")
     batch = B.account_balance(counted(spark, root))
-    table.upsert(batch, batch_id=0)
+    table.upsert(batch)
     return table.read()

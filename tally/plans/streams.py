@@ -186,3 +186,22 @@ def stream_wire_ingest(spark: SparkSession, root: str) -> DataFrame:
     return read_batches(spark, decoded_path, "src_partition int").drop("batch_id")
 
 
+CUT = "2026-03-16T00:00:00Z"
+
+
+def stream_resume(spark: SparkSession, sf_dir: str, cut: str = CUT) -> DataFrame:
+    """Balances after each of two runs of one job, with the log arriving in two parts.
+
+    Both runs share a checkpoint; ``cut`` is the log time at which the second part begins.
+    """
+    base = work_dir(spark, "stream-resume")
+    arrivals = f"{base}/arrivals"
+    log = read_table(spark, sf_dir, "tx_log")
+    before = F.col("log_time") < F.lit(cut).cast("timestamp")
+    snapshots = f"{base}/snapshots"
+    log.where(before).write.mode("append").parquet(arrivals)
+    SB.resumable_balances(spark, arrivals, f"{base}/job").write.parquet(f"{snapshots}/run=1")
+    log.where(~before).write.mode("append").parquet(arrivals)
+    SB.resumable_balances(spark, arrivals, f"{base}/job").write.parquet(f"{snapshots}/run=2")
+    return spark.read.parquet(snapshots).select(
+        F.col("run").cast("int").alias("run"), "customer_id", "amount")

@@ -9,12 +9,9 @@ once the value is decoded (see :mod:`tally.sources.wire`).
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tally import schema as S
-from tally.session import is_local_path, local_path
 from tally.sources.tables import table_path
 
 # Files a micro-batch takes at most.  Bounding the batch bounds everything
@@ -23,6 +20,14 @@ from tally.sources.tables import table_path
 FILES_PER_BATCH = 64
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether Spark's file system has a folder at ``path``, whatever store that is in."""
+    context = spark.sparkContext
+    place = context._jvm.org.apache.hadoop.fs.Path(path)
+    store = place.getFileSystem(context._jsc.hadoopConfiguration())
+    return store.exists(place) and store.getFileStatus(place).isDirectory()
+
+
 def read_stream(spark: SparkSession, root: str, name: str,
                 max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """Stream table ``name`` under ``root``.
@@ -32,7 +37,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
     ``max_files_per_trigger`` bounds how many a micro-batch takes.
     """
     path = table_path(root, name)
-    if not is_local_path(path) or os.path.isdir(local_path(path)):
+    if is_folder(spark, path):
         return read_stream_folder(spark, path, name, max_files_per_trigger)
     reader = spark.readStream.schema(S.TABLES[name])
     if max_files_per_trigger:

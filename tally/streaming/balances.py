@@ -20,18 +20,11 @@ from tally.streaming.runner import drain, once_per_position
 BALANCE_DDL = "customer_id string, amount double"
 
 
-def counted_stream(raw_stream: DataFrame, keep: list[str] | None = None,
-                   replay_horizon: str | None = None) -> DataFrame:
-    """Conformed, non-fraud transactions of a raw stream, each position once.
-
-    ``replay_horizon`` bounds the de-duplication state (see
-    :func:`tally.streaming.runner.once_per_position`).
-    """
+def counted_stream(raw_stream: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Conformed, non-fraud transactions of a raw stream, each position once."""
     passing = raw_stream.where(CF.is_valid() & ~F.coalesce(F.col("is_fraud"), F.lit(False)))
-    keep = list(keep or ["customer_id", "transaction_type", "amount"])
-    if replay_horizon is not None and "log_time" not in keep:
-        keep.append("log_time")
-    return once_per_position(passing.select(*CF.conformed_columns(keep)), replay_horizon=replay_horizon)
+    keep = keep or ["customer_id", "transaction_type", "amount"]
+    return once_per_position(passing.select(*CF.conformed_columns(keep)))
 
 
 def balance_updates(counted: DataFrame) -> DataFrame:

@@ -44,18 +44,10 @@ def drain(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
     return q
 
 
-def once_per_position(stream: DataFrame, keys: list[str] | None = None,
-                      replay_horizon: str | None = None) -> DataFrame:
+def once_per_position(stream: DataFrame, keys: list[str] | None = None) -> DataFrame:
     """Each log position once, even when its replay arrives in a later micro-batch.
 
-    By default every seen position stays in the state store (keys only,
-    spread over the shuffle partitions; with RocksDB on local disk, not the
-    heap), so a replay is caught however late it comes.  When replays are
-    known to arrive within ``replay_horizon`` of log time (for example
-    ``"7 days"``), positions expire after it and the state stays bounded;
-    copies share their log_time, so the watermark treats them alike.
+    Every seen position stays in the state store (keys only, spread over the
+    shuffle partitions), so a replay is caught however late it comes.
     """
-    keys = keys or POSITION
-    if replay_horizon is None:
-        return stream.dropDuplicates(keys)
-    return stream.withWatermark("log_time", replay_horizon).dropDuplicatesWithinWatermark(keys)
+    return stream.dropDuplicates(keys or POSITION)

@@ -54,7 +54,7 @@ def test_joined_net_balance_needs_both_sides(edge_log):
 
 def test_fused_net_balance_equals_join(edge_log):
     c = counted(edge_log)
-    assert sorted(B.net_balance_fused(c).collect()) == sorted(B.net_balance_join(c).collect())
+    assert sorted(B.net_balance_fused(c).collect()) == sorted(B.net_balance_by_join(c).collect())
 
 
 def test_empty_input_gives_empty_output(spark):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from tally.sinks.files import write_buckets, write_log
 from tally.sinks.serving import ServingTable, serving_schema
+from tally.streaming.runner import drain
 
 # Changelog batches applied in order, and the table expected after each.
 STEPS = [
@@ -44,6 +45,23 @@ def test_create_is_idempotent(spark, tmp_path):
     assert [tuple(r) for r in table.read().collect()] == [("x", 1.0)]
 
 
+def test_later_load_without_batch_id_wins(spark, tmp_path):
+    table = ServingTable(spark, str(tmp_path / "t"), "customer_id", serving_schema("customer_id", "amount"))
+    for amount in (1.0, 2.0):
+        table.upsert(spark.createDataFrame([("a", amount)], "customer_id string, amount double"))
+    assert [tuple(r) for r in table.read().collect()] == [("a", 2.0)]
+
+
+def test_stream_with_new_checkpoint_applies_to_an_old_table(spark, tmp_path):
+    path, schema = str(tmp_path / "t"), serving_schema("customer_id", "amount")
+    for n, amount in enumerate((1.0, 2.0)):
+        spark.createDataFrame([("a", amount)], "customer_id string, amount double").write.parquet(f"{tmp_path}/in{n}")
+        table = ServingTable(spark, path, "customer_id", schema)
+        stream = spark.readStream.schema(schema).parquet(f"{tmp_path}/in{n}")
+        drain(stream.writeStream.foreachBatch(table.upsert), f"{tmp_path}/checkpoint{n}")
+        assert [tuple(r) for r in ServingTable(spark, path, "customer_id", schema).read().collect()] == [("a", amount)]
+
+
 def test_published_log_positions(spark, tmp_path):
     df = spark.range(5000).select(F.col("id").alias("origin"), (F.col("id") % 7).alias("v"))
     path = str(tmp_path / "log")

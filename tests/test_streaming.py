@@ -167,13 +167,3 @@ def test_fraud_router_exactly_once_across_restart(spark, log, tmp_path):
     assert first["valid"] + first["fraud"] > 0
     flagged = routed.where(F.coalesce(F.col("is_fraud"), F.lit(False))).select("route").distinct().collect()
     assert [r.route for r in flagged] == ["valid"]
-
-
-def test_bounded_replay_horizon_still_counts_near_replays_once(spark, log, tmp_path):
-    folder = str(tmp_path / "in")
-    arrivals(spark, log, folder, 2)
-    log.limit(200).coalesce(1).write.mode("append").parquet(folder)
-    counted = SB.counted_stream(stream_of(spark, folder), replay_horizon="3650 days")
-    SB.write_changelog(SB.balance_updates(counted), str(tmp_path / "log"), str(tmp_path / "cp"))
-    got = SB.latest_from_changelog(spark, str(tmp_path / "log"), "customer_id", ["amount"], SB.BALANCE_DDL)
-    assert sorted(got.collect()) == sorted(B.account_balance(CF.valid_non_fraud(log)).collect())

@@ -157,7 +157,7 @@ def test_languages_of_held_out_texts(spark):
 def test_toxic_spans_and_scores(spark):
     texts, letters = [], str.maketrans("0123456789", "abcdefghij")
     for i in range(120):
-        words = prose(i, 60).split()
+        words = prose(i, 60).translate(letters).split()
         if i % 4 == 0:
             words[10], words[30] = "blorg", "Snarf!"  # stand in for insults
         texts.append((" ".join(words), int(i % 4 == 0)))

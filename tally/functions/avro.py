@@ -129,6 +129,8 @@ class _Reader:
             shift += 7
             if shift > 63:
                 raise AvroError("varint too long")
+        if n >> 64:
+            raise AvroError("number does not fit 64 bits")
         return (n >> 1) ^ -(n & 1)
 
 

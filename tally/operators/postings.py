@@ -11,19 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tally.functions import columns as C
-from tally.operators.joins import join_small
-
-# Largest template table that is broadcast to the draws.
-MAX_TEMPLATE_ROWS = 1_000_000
 
 
 def expand_postings(draws: DataFrame, templates: DataFrame) -> DataFrame:
     """One transaction per (draw, posting of its template).
 
-    The template side is broadcast after a size check, so a template shared
-    by most draws never concentrates them in one task.
+    Templates are few, so Spark broadcasts them as long as they are under its
+    size limit for that; beyond it, it splits the draws of a common template.
     """
-    joined = join_small(draws, templates, "template_id", "inner", MAX_TEMPLATE_ROWS)
+    joined = draws.join(templates, "template_id")
     t = F.timestamp_micros(F.unix_micros("run_started") + F.col("offset_ms") * F.lit(1000))
     return joined.select("run_id", "draw_seq", "seq", "customer_id", "transaction_type",
                          "amount", "is_fraud", t.alias("transaction_time"))

@@ -2,8 +2,7 @@
 
 A message value is one magic byte (0), a 4-byte big-endian writer schema id,
 and an Avro binary body written with that schema.  The header is split with
-built-in binary expressions; only bodies go through an Arrow-batched pandas
-UDF, and only for messages whose header already checks out.
+built-in binary expressions; only bodies go through an Arrow-batched UDF, and only for messages whose header already checks out.
 
 Writer schemas come from the registry table, which does not grow with the
 data; it is read once, its size checked, and shipped to tasks with the UDF.
@@ -12,6 +11,7 @@ data; it is read once, its size checked, and shipped to tasks with the UDF.
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +38,10 @@ DECODED = T.StructType([
     T.StructField("channel", T.StringType()),
 ])
 DECODED_FIELDS = [f.name for f in DECODED.fields if f.name != "ok"]
+DECODED_ARROW = pa.struct([
+    ("ok", pa.bool_()), ("transaction_type", pa.string()), ("customer_id", pa.string()),
+    ("amount", pa.float64()), ("is_fraud", pa.bool_()), ("transaction_time", pa.int64()),
+    ("channel", pa.string())])
 
 
 def _byte_value(b: Column) -> Column:
@@ -72,25 +76,22 @@ def load_registry(registry: DataFrame) -> dict[int, tuple[str, str]]:
 
 
 def _decoder(schemas: dict[int, str]):
-    def decode_batch(ids: pd.Series, bodies: pd.Series) -> pd.DataFrame:
+    # Arrow arrays keep a NaN amount apart from a missing one; pandas would not.
+    def decode_batch(ids: pa.Array, bodies: pa.Array) -> pa.Array:
         rows = []
-        for sid, b in zip(ids, bodies):
-            rec = None
-            text = schemas.get(int(sid)) if sid is not None and not pd.isna(sid) else None
+        for sid, b in zip(ids.to_pylist(), bodies.to_pylist(), strict=True):
+            row = {"ok": False}
+            text = schemas.get(sid)
             if text is not None and b is not None:
                 try:
-                    rec = avro.decode(avro.parse_schema(text), bytes(b))
+                    rec = avro.decode(avro.parse_schema(text), b)
+                    row = {"ok": True} | {name: rec.get(name) for name in DECODED_FIELDS}
                 except avro.AvroError:
-                    rec = None
-            if rec is None:
-                rows.append((False, None, None, None, None, None, None))
-            else:
-                rows.append((True, rec.get("transaction_type"), rec.get("customer_id"),
-                             rec.get("amount"), rec.get("is_fraud"), rec.get("transaction_time"),
-                             rec.get("channel")))
-        return pd.DataFrame(rows, columns=[f.name for f in DECODED.fields])
-
-    return F.pandas_udf(decode_batch, DECODED)
+                    pass
+            rows.append(row)
+        return pa.array(rows, DECODED_ARROW)
+
+    return F.arrow_udf(decode_batch, DECODED)
 
 
 def decode_transactions(wire: DataFrame, registry: dict[int, tuple[str, str]],

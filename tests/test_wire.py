@@ -1,6 +1,8 @@
 """Framed messages: Avro codec round trips, header checks and decode reasons."""
 
+import datetime as dt
 import json
+import math
 import struct
 
 import pytest
@@ -55,6 +57,15 @@ def test_bad_bodies(body):
         avro.decode(avro.parse_schema(TX_SCHEMA), body)
 
 
+def test_nan_amounts_stay_and_times_beyond_64_bits_are_bad_bodies(spark):
+    # Messages made up for the test.
+    head = b"\x00" + struct.pack(">i", 11) + b"\x02\x02" + b"7" + struct.pack("<d", float("nan")) + b"\x00"
+    values = [head + b"\x0a", head + b"\xff" * 9 + b"\x7f"]
+    now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    df = spark.createDataFrame([(0, i, now, None, v) for i, v in enumerate(values)], S.WIRE_RECORDS)
+    good, bad = sorted(W.decode_transactions(df, REGISTRY).collect(), key=lambda r: r.src_offset)
+    assert math.isnan(good.amount) and (good.reason, good.transaction_time) == (None, 5)
+    assert (bad.reason, bad.amount) == ("bad_body", None)
 
 
 def test_decode_reasons_and_fields(spark):
@@ -71,7 +82,6 @@ def test_decode_reasons_and_fields(spark):
         6: b"\x00" + struct.pack(">i", 99) + good[5:], 7: balance, 8: good[:-1], 9: good + b"\x00",
         10: b"\x00" + struct.pack(">i", -2) + good[5:],
     }
-    import datetime as dt
     now = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
     df = spark.createDataFrame([(0, o, now, None, v) for o, v in values.items()], S.WIRE_RECORDS)
     out = {r.src_offset: r for r in W.decode_transactions(df, REGISTRY).collect()}
@@ -96,8 +106,6 @@ def test_encoded_values_decode_back(spark):
 
 
 def test_kafka_rows_map_onto_framed_messages_and_back(spark):
-    import datetime as dt
-
     from tally.sources.kafka import as_kafka_records, as_wire_records
     fields = avro.parse_schema(TX_SCHEMA)
     value = avro.frame(11, avro.encode(fields, {"transaction_type": "OPENING", "customer_id": "5",

@@ -74,6 +74,21 @@ def test_segment_tree_merges_like_a_plain_search():
         assert bpe.merge_pairs(list(symbols), ranks) == plain
 
 
+@pytest.mark.parametrize("width", [4, 5, 8, 12, 64])
+def test_trees_side_by_side_merge_like_one_tree(width):
+    rng = random.Random(width)
+    pairs = [(a, b) for a in range(12) for b in range(12)]
+    rng.shuffle(pairs)
+    ranks = {pair: (rank, rng.randrange(12)) for rank, pair in enumerate(pairs[:60])}
+    words = [[rng.randrange(12) for _ in range(rng.randint(1, width))] for _ in range(200)]
+    symbols = np.array([w + [-1] * (width - len(w)) for w in words])
+    keys = np.array([a << 32 | b for a, b in ranks])
+    order = np.argsort(keys)
+    made = np.array([new for _, new in ranks.values()])
+    merged = bpe.merge_many(symbols, keys[order], order, made)
+    assert [row[row >= 0].tolist() for row in merged] == [bpe.merge_pairs(list(w), ranks) for w in words]
+
+
 def test_word_tokens_and_text_equal_the_library(spark, corpus):
     path = tokenizer_path("word_bpe_49k.json")
     library = Tokenizer.from_file(path)

@@ -109,7 +109,7 @@ class Shard:
 def shards_of(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterator[pa.RecordBatch]:
     """Encode ordered documents and close a shard whenever it has enough ids."""
     coder, part = text_encoder(tokenizer_file), TaskContext.get().partitionId()
-    first_rule = 1 + max(coder.any.tokenizer.get_vocab().values())
+    first_rule = 1 + max(coder.tokenizer.get_vocab().values())
     number, filled = 0, 0
     ids: list[int | None] = []
     parts: list[bytes] = []
@@ -125,9 +125,10 @@ def shards_of(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterato
         return pa.RecordBatch.from_pylist([row], SHARD)
 
     for batch in batches:
-        for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
+        encoded = coder.encode_all(text.as_py() for text in batch["text"])
+        for doc_id, found in zip(batch["doc_id"].to_pylist(), encoded, strict=True):
             ids.append(doc_id)
-            parts.append(coder.encode(text.as_py() or "") + END)
+            parts.append(found + END)
             filled += len(parts[-1]) // 4
             if filled >= SHARD_IDS:
                 yield close()

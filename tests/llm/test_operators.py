@@ -103,9 +103,10 @@ def test_cached_encoder_equals_the_library():
     path = tokenizer_path("byte_bpe_50k.json")
     library, rng = Tokenizer.from_file(path), random.Random(0)
     parts = ["a", "the", "'s", "!", "%%", " ", "  ", "\n", "\t", "\x1c", "\xa0", "é", "́", "12", "<|endoftext|>", "\r\n"]
-    for _ in range(3000):
-        text = "".join(rng.choices(parts, k=rng.randrange(12)))
-        assert np.frombuffer(text_encoder(path).encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    texts = ["".join(rng.choices(parts, k=rng.randrange(12))) for _ in range(3000)]
+    want = [library.encode(text, add_special_tokens=False).ids for text in texts]
+    for found in (map(text_encoder(path).encode, texts), text_encoder(path).encode_all([*texts, None])):
+        assert [np.frombuffer(ids, "<u4").tolist() for ids, _ in zip(found, texts, strict=False)] == want
 
 
 def test_shards_give_back_every_document_in_order(spark, corpus, tmp_path):

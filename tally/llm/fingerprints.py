@@ -9,6 +9,7 @@ short and long documents both meet some with a few terms.
 
 from __future__ import annotations
 
+import random
 from collections.abc import Callable
 
 from pyspark.ml.feature import Bucketizer
@@ -21,17 +22,18 @@ from pyspark.sql import functions as F
 TERMS = 1 << 22
 WORDS_OF_BITS = TERMS // 64
 SUBSETS = 20
-# A subset keeps one term in so many.
-SIZES = (2, 8, 32, 128, 512)
+# A subset keeps the terms whose hash has none of its bits: one term in 2, 8, 32, 128 or 512.
+BITS = (1, 3, 5, 7, 9)
+CHOSEN = [random.Random(seed).sample(range(64), max(BITS)) for seed in range(SUBSETS)]
 # A document with fewer lexicon terms uses all its terms.
 FEWEST = 3
 EMPTY = 42
 
 
 def terms(text: Column) -> Column:
-    """Distinct term numbers of a text: runs of letters and digits in lower case."""
+    """Distinct hashes of a text's terms: runs of letters and digits in lower case."""
     words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
-    return F.array_distinct(F.transform(words, lambda w: F.pmod(F.xxhash64(w), F.lit(TERMS)).cast("int")))
+    return F.array_distinct(F.transform(words, lambda w: F.xxhash64(w)))
 
 
 def lexicon(docs: DataFrame, text: str = "text", common: float = 0.02, rare: float = 0.0002) -> Column:
@@ -39,7 +41,8 @@ def lexicon(docs: DataFrame, text: str = "text", common: float = 0.02, rare: flo
     of ``docs``, and in two of them at least: a constant array of bits, half a
     megabyte for any corpus."""
     n = docs.count()
-    counts = docs.select(F.explode(terms(F.col(text))).alias("term")).groupBy("term").count()
+    numbers = F.array_distinct(F.transform(terms(F.col(text)), lambda t: t.bitwiseAND(TERMS - 1).cast("int")))
+    counts = docs.select(F.explode(numbers).alias("term")).groupBy("term").count()
     inside = counts.where((F.col("count") >= max(2, rare * n)) & (F.col("count") <= max(2, common * n)))
     place = F.lit(1).cast("long")
     bits = inside.groupBy(F.shiftright("term", 6).cast("long").alias("id")).agg(
@@ -50,24 +53,31 @@ def lexicon(docs: DataFrame, text: str = "text", common: float = 0.02, rare: flo
     return F.split(F.lit(rows.agg(F.array_join(bits, ",")).first()[0]), ",").cast("array<bigint>")
 
 
-def thinned(size: int) -> Callable[[Column, Column], Column]:
-    """Keeps one term in ``size`` of an array, others for each k."""
-    return lambda found, k: F.filter(found, lambda t: F.pmod(F.xxhash64(t, k), F.lit(size)) == 0)
+def masks(bits: int) -> Column:
+    """The first ``bits`` chosen bits of each subset, as an array of 64-bit integers."""
+    found = [sum(1 << b for b in chosen[:bits]) for chosen in CHOSEN]
+    return F.array(*(F.lit(m - (m >> 63 << 64)).cast("long") for m in found))
+
+
+def without(found: Column, mask: Column) -> Column:
+    """Terms of an array whose hash has no bit of ``mask``."""
+    return F.filter(found, lambda t: t.bitwiseAND(mask) == 0)
 
 
 def with_fingerprint(df: DataFrame, text: Column, known: Column, name: str) -> DataFrame:
     """Add column ``name``: the hash of a text's terms in each subset of the lexicon, as integers."""
     def listed(term: Column) -> Column:
-        word = F.get(known, F.shiftright(term, 6))
-        return F.call_function("shiftright", word, term.bitwiseAND(63)).bitwiseAND(1) == 1
+        word = F.get(known, F.shiftright(term.bitwiseAND(TERMS - 1), 6).cast("int"))
+        return F.call_function("shiftright", word, term.bitwiseAND(63).cast("int")).bitwiseAND(1) == 1
 
     df = df.withColumn("_all", terms(F.coalesce(text, F.lit(""))))
     df = df.withColumn("_some", F.filter("_all", listed))
-    df = df.withColumn("_left", F.array_sort(F.when(F.size("_some") >= FEWEST, F.col("_some")).otherwise(F.col("_all"))))
-    df = df.withColumn("_left", F.transform(F.sequence(F.lit(0), F.lit(SUBSETS - 1)), lambda k: F.col("_left")))
+    df = df.withColumn("_some", F.sort_array(F.when(F.size("_some") >= FEWEST, F.col("_some")).otherwise(F.col("_all"))))
+    df = df.withColumn("_left", F.transform(masks(BITS[0]), lambda mask: without(F.col("_some"), mask)))
     hashes = []
-    for i, size in enumerate(SIZES):
-        df = df.withColumn("_left", F.transform("_left", thinned(size)))
+    for i, bits in enumerate(BITS):
+        if i:
+            df = df.withColumn("_left", F.zip_with("_left", masks(bits), without))
         df = df.withColumn(f"_hash{i}", F.transform("_left", lambda found: F.hash(found)))
         hashes.append(f"_hash{i}")
     return df.withColumn(name, F.concat(*hashes)).drop("_all", "_some", "_left", *hashes)
@@ -104,12 +114,16 @@ def with_next(docs: DataFrame, add: Callable[[DataFrame], DataFrame], columns: l
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     rows = Bucketizer(splits=splits, inputCol="_at", outputCol="_range").transform(rows).drop("_at")
     names = ["doc_id", "_h", "text"]
-    heads = rows.groupBy("_range").agg(F.max(F.struct(*names)).alias("head"))
+    heads = rows.groupBy("_range").agg(F.max(F.struct("doc_id", "_h")).alias("head"))
     # one row for each range, so these fit in one task
     order = Window.orderBy("_range")
     below = F.coalesce(F.lead("_range").over(order), F.first("_range").over(Window.partitionBy()))
     # the first row of a range ends the range of higher ids; that of the highest ends the lowest
-    guests = heads.select("head.*", below.alias("_range")).withColumn("_guest", F.lit(1))
+    found = heads.select(F.col("head.doc_id").alias("_id"), F.col("head._h").alias("_hash"), below.alias("_to"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_h") == F.col("_hash"))
+    # there are no more guests than ranges, so they can be sent to all tasks
+    guests = (rows.join(F.broadcast(found), same).select(*names, F.col("_to").alias("_range"))
+              .dropDuplicates(["_range"]).withColumn("_guest", F.lit(1)))
     whole = rows.withColumn("_guest", F.lit(0)).unionByName(guests.select(*names, "_range", "_guest"), True)
     placed = add(whole.repartition("_range"))
     after = Window.partitionBy("_range").orderBy("_guest", F.desc_nulls_last("doc_id"), F.desc("_h"))

@@ -113,6 +113,8 @@ def with_next(docs: DataFrame, add: Callable[[DataFrame], DataFrame], columns: l
     cuts = rows.where("doc_id is not null").approxQuantile("_at", [i / ranges for i in range(1, ranges)], 0.2 / ranges)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     rows = Bucketizer(splits=splits, inputCol="_at", outputCol="_range").transform(rows).drop("_at")
+    # windows over a double would shuffle the rows again
+    rows = rows.withColumn("_range", F.col("_range").cast("int"))
     names = ["doc_id", "_h", "text"]
     heads = rows.groupBy("_range").agg(F.max(F.struct("doc_id", "_h")).alias("head"))
     # one row for each range, so these fit in one task

@@ -82,8 +82,8 @@ def pieces(text: Column, tokenizer_file: str, longest: int) -> Column:
     @arrow_udf("array<struct<start: bigint, ids: binary>>")
     def cut(texts: pa.Array) -> pa.Array:
         coder, out = text_encoder(tokenizer_file), []
-        for found in coder.encode_all(t.as_py() for t in texts):
-            ids = found + END
+        for t in texts:
+            ids = coder.encode(t.as_py() or "") + END
             first = len(ids) % (4 * longest)
             at = [*([0] if first else []), *range(first, len(ids), 4 * longest)]
             out.append([{"start": a // 4, "ids": ids[a:b]} for a, b in zip(at, [*at[1:], len(ids)], strict=True)])

@@ -5,15 +5,13 @@ from __future__ import annotations
 import functools
 import re
 import string
-from collections.abc import Iterable, Iterator
+import struct
+from collections.abc import Iterable
 
-import numpy as np
 from tokenizers import Tokenizer
 
 END = bytes(4)
 WORDS_KEPT = 500_000
-# Characters of texts that are encoded together.
-PART = 1 << 22
 # White space as tokenizers see it; no token has white space behind another character.
 SPACE = "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -23,6 +21,10 @@ CHUNK = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 SIGNS = "".join(c for c in string.punctuation if c != "'")
 
 
+class Irregular(Exception):
+    """White space next to white space: its tokens depend on both sides."""
+
+
 def byte_letters() -> dict[int, str]:
     """The printable letter that stands for each byte in byte-level vocabularies."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -30,94 +32,64 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(rest)}
 
 
-class TextEncoder:
-    """Encodes texts as the tokenizer does, without adding special tokens.
+class Chunks(dict):
+    """Ids of chunks of text that begin with ``lead``, little-endian and 32 bits each.
 
-    Words are encoded with the space or line break before them, and frequent ones
-    are kept: once full, a cache keeps what it has, as the words seen first are the
-    frequent ones.  All new words of several texts are encoded together.
+    Once full, the cache keeps what it has: the words seen first are the frequent ones.
     """
 
+    def __init__(self, tokenizer: Tokenizer, lead: str = ""):
+        super().__init__()
+        self.tokenizer, self.lead, self.letters = tokenizer, lead, byte_letters()
+        self.start = "".join(self.letters[b] for b in lead.encode())
+        self.signs = functools.lru_cache(maxsize=10_000)(
+            lambda signs: self.ids_of(tokenizer.encode(signs, add_special_tokens=False).ids))
+
+    @staticmethod
+    def ids_of(ids: Iterable[int]) -> bytes:
+        return struct.pack(f"<{len(ids := tuple(ids))}I", *ids)
+
+    def __missing__(self, word: str) -> bytes:
+        if self.lead and (not word or word[0].isspace() or word[-1].isspace()):
+            raise Irregular
+        core = word.rstrip(SIGNS)
+        if core.isalpha() and self.lead != "\n":
+            if core != word:
+                value = self[core] + self.signs(word[len(core):])
+            else:  # one run of letters needs no splitting
+                letters = word if word.isascii() else "".join(map(self.letters.__getitem__, word.encode()))
+                value = self.ids_of(t.id for t in self.tokenizer.model.tokenize(self.start + letters))
+        else:
+            value = self.ids_of(self.tokenizer.encode(self.lead + word, add_special_tokens=False).ids)
+        if len(self) < WORDS_KEPT:
+            self[word] = value
+        return value
+
+
+class TextEncoder:
+    """Encodes texts as the tokenizer does, without adding special tokens."""
+
     def __init__(self, path: str):
-        self.tokenizer = tokenizer = Tokenizer.from_file(path)
+        tokenizer = Tokenizer.from_file(path)
         tokenizer.no_truncation()
         tokenizer.no_padding()
-        letters, vocabulary = byte_letters(), tokenizer.get_vocab()
-        self.leading = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.leading[[i for token, i in vocabulary.items() if token.startswith((letters[32], letters[10]))]] = True
-        self.words: dict[str, bytes] = {}
-        self.chunks: dict[str, bytes] = {}
-
-    def plain(self, text: str) -> bytes:
-        """Ids of a text as the tokenizer gives them, little-endian and 32 bits each."""
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-
-    def chunk(self, text: str) -> bytes:
-        if (ids := self.chunks.get(text)) is None:
-            ids = self.plain(text)
-            if len(self.chunks) < WORDS_KEPT:
-                self.chunks[text] = ids
-        return ids
-
-    def learned(self, words: list[str]) -> dict[str, bytes]:
-        """Ids of runs of letters, each with a space before it unless it has a line break there."""
-        if not words:
-            return {}
-        led = [w if w[0] == "\n" else f" {w}" for w in words]
-        ids = np.array(self.tokenizer.encode_batch_fast(["".join(led)], add_special_tokens=False)[0].ids, "<u4")
-        # of a word's tokens, the first alone has white space
-        first = np.flatnonzero(self.leading[ids])
-        if len(first) != len(words):
-            return dict(zip(words, map(self.plain, led), strict=True))
-        cuts, flat = [*(4 * first).tolist(), 4 * len(ids)], ids.tobytes()
-        return {w: flat[a:b] for w, a, b in zip(words, cuts, cuts[1:], strict=False)}
+        self.spaced, self.any = Chunks(tokenizer, " "), Chunks(tokenizer)
+        self.lined = Chunks(tokenizer, "\n")
 
     def encode(self, text: str) -> bytes:
-        return self.encode_part([text])[0]
-
-    def encode_all(self, texts: Iterable[str | None]) -> Iterator[bytes]:
-        """Ids of each text; a null text is empty."""
-        waiting: list[str] = []
-        size = 0
-        for text in texts:
-            waiting.append(text or "")
-            size += len(waiting[-1])
-            if size >= PART:
-                yield from self.encode_part(waiting)
-                waiting, size = [], 0
-        yield from self.encode_part(waiting)
-
-    def encode_part(self, texts: list[str]) -> list[bytes]:
-        words: list[str] = []
-        starts = [0]
-        for text in texts:
-            words += text.replace("\n", " \n").split(" ")
-            starts.append(len(words))
-        ids = list(map(self.words.get, words))
-        for at in starts[:-1]:  # no space before the first word of a text
-            ids[at] = self.chunk(words[at]) if words[at] else b""
-        gaps = [i for i, found in enumerate(ids) if found is None]
-        cores = [words[i].rstrip(SIGNS) for i in gaps]
-        new = [c for c in set(cores).difference(self.words) if c.removeprefix("\n").isalpha()]
-        fresh = self.learned(new)
-        odd = []
-        for i, core in zip(gaps, cores, strict=True):
-            word = words[i]
-            found = fresh.get(core) or self.words.get(core)
-            if found is not None:
-                ids[i] = found if core == word else found + self.chunk(word[len(core):])
-            elif not word or word[-1].isspace() or word.removeprefix("\n")[0].isspace():
-                odd.append(i)
-                continue
-            else:
-                ids[i] = self.plain(word if word[0] == "\n" else f" {word}")
-            if len(self.words) < WORDS_KEPT:
-                self.words[word] = ids[i]
-        # white space next to white space: its tokens depend on both sides
-        irregular = set((np.searchsorted(starts, odd, "right") - 1).tolist())
-        irregular.update(k for k, text in enumerate(texts) if text[:1].isspace())
-        return [b"".join(map(self.chunk, CHUNK.findall(text)) if k in irregular else ids[starts[k]:starts[k + 1]])
-                for k, text in enumerate(texts)]
+        if not text:
+            return b""
+        out = []
+        try:
+            for i, line in enumerate(text.split("\n")):
+                words = line.split(" ")
+                out.append((self.lined if i else self.any)[words[0]])
+                if not (i or words[0]):
+                    raise Irregular
+                out += map(self.spaced.__getitem__, words[1:])
+        except Irregular:
+            return b"".join(map(self.any.__getitem__, CHUNK.findall(text)))
+        return b"".join(out)
 
 
 @functools.lru_cache(maxsize=2)

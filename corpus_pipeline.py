@@ -52,7 +52,7 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents, each with its place in a sequence of at most 2048 tokens."""
+    """Pieces of the documents with their token ids, each with its place in a sequence of at most 2048 tokens."""
     return packing.pack_documents(docs, tokenizer_file("byte_bpe_50k.json"))
 
 

@@ -7,18 +7,20 @@ the open sequence that suits it best among those where it keeps every limit.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import arrow_udf
 
 from tally.llm.shared import saved
 from tally.llm.tokens import END, text_encoder
 
 GROUP = 8192
+# Texts or pieces that pass between Python and Spark at a time.
+TEXTS = 256
 
 
 @dataclass(frozen=True)
@@ -71,25 +73,30 @@ def best_fit(lengths: np.ndarray, room: Room) -> tuple[np.ndarray, np.ndarray]:
     return bins, offsets
 
 
-def pieces(text: Column, tokenizer_file: str, longest: int) -> Column:
-    """Token ids of a text with id 0 at the end, in pieces of ``longest`` ids: an array
-    of (start, ids).
+def pieces(batches: Iterator[pa.RecordBatch], tokenizer_file: str, longest: int) -> Iterator[pa.RecordBatch]:
+    """Token ids of texts with id 0 at the end, in pieces of ``longest`` ids.
 
-    Only the first piece may be shorter.  A null text has id 0 alone.
+    Only the first piece of a text may be shorter.  A null text has id 0 alone.
     """
-    kind = pa.list_(pa.struct([("start", pa.int64()), ("ids", pa.binary())]))
-
-    @arrow_udf("array<struct<start: bigint, ids: binary>>")
-    def cut(texts: pa.Array) -> pa.Array:
-        coder, out = text_encoder(tokenizer_file), []
-        for t in texts:
-            ids = coder.encode(t.as_py() or "") + END
-            first = len(ids) % (4 * longest)
-            at = [*([0] if first else []), *range(first, len(ids), 4 * longest)]
-            out.append([{"start": a // 4, "ids": ids[a:b]} for a, b in zip(at, [*at[1:], len(ids)], strict=True)])
-        return pa.array(out, kind)
-
-    return cut(text)
+    coder = text_encoder(tokenizer_file)
+    for batch in batches:
+        # a few texts at a time, so that their ids never fill the memory together
+        for part in (batch.slice(at, TEXTS) for at in range(0, batch.num_rows, TEXTS)):
+            rows, numbers, starts, lengths, cut = [], [], [], [], []
+            for row, t in enumerate(part["text"]):
+                ids = coder.encode(t.as_py() or "") + END
+                first = len(ids) % (4 * longest)
+                for k, a in enumerate([*([0] if first else []), *range(first, len(ids), 4 * longest)]):
+                    piece = ids[a:a + 4 * longest] if a or not first else ids[:first]
+                    rows.append(row)
+                    numbers.append(k)
+                    starts.append(a // 4)
+                    lengths.append(len(piece) // 4)
+                    cut.append(piece)
+            yield pa.RecordBatch.from_arrays(
+                [part["doc_id"].take(pa.array(rows, pa.int64())), pa.array(numbers, pa.int32()),
+                 pa.array(starts, pa.int64()), pa.array(lengths, pa.int64()), pa.array(cut, pa.binary())],
+                names=["doc_id", "piece", "start", "length", "ids"])
 
 
 def pack(items: DataFrame, room: Room = Room()) -> DataFrame:
@@ -103,12 +110,13 @@ def pack(items: DataFrame, room: Room = Room()) -> DataFrame:
     groups = -(-max(items.count(), 1) // GROUP)
     key = F.pmod(F.xxhash64(*items.columns), F.lit(groups))
 
-    def fill(table: pa.Table) -> pa.Table:
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(batches)
         lengths = np.array([max(0, n or 0) for n in table["length"].to_pylist()], np.int64)
         bins, offsets = best_fit(lengths, room)
         group = np.asarray(table["packing_group"])
         out = table.drop_columns("packing_group").append_column("sequence_id", pa.array(group * (1 << 32) + bins))
-        return out.append_column("offset", pa.array(offsets))
+        yield from out.append_column("offset", pa.array(offsets)).to_batches(max_chunksize=TEXTS)
 
     fields = ", ".join(f"`{n}` {t}" for n, t in items.dtypes if n != "packing_group")
     return (items.withColumn("packing_group", key).groupBy("packing_group")
@@ -116,13 +124,13 @@ def pack(items: DataFrame, room: Room = Room()) -> DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, room: Room = Room()) -> DataFrame:
-    """Pack ``docs`` (doc_id, text): one row a piece, with its place and a checksum of its ids.
+    """Pack ``docs`` (doc_id, text): one row a piece, with its token ids and its place.
 
-    Returns doc_id, piece (from 0), start (ids of the document before it),
-    length, ids_crc32, sequence_id and offset.
+    Returns doc_id, piece (from 0), start (ids of the document before it), length,
+    ids (little-endian, 32 bits each), sequence_id and offset.  The pieces of a
+    sequence in order of their offsets are its tokens.
     """
-    cut = docs.select("doc_id", pieces(F.col("text"), tokenizer_file, room.tokens).alias("parts"))
-    rows = cut.select("doc_id", F.posexplode("parts").alias("piece", "part"))
-    return pack(rows.select(
-        "doc_id", "piece", "part.start", (F.octet_length("part.ids") / 4).cast("long").alias("length"),
-        F.crc32("part.ids").alias("ids_crc32")), room)
+    kind = dict(docs.dtypes)["doc_id"]
+    return pack(docs.select("doc_id", "text").mapInArrow(
+        lambda b: pieces(b, tokenizer_file, room.tokens),
+        f"doc_id {kind}, piece int, start long, length long, ids binary"), room)

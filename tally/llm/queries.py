@@ -94,7 +94,8 @@ def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into training sequences of at most 2048 tokens."""
     ship_package(spark)
-    return packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    packed = packing.pack_documents(read_table(spark, root, "documents"), tokenizer_file("byte_bpe_50k.json"))
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
 
 
 def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,6 @@ All texts are made up for the tests.
 
 import os
 import random
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -148,8 +147,9 @@ def test_packed_pieces_make_up_the_documents(spark, corpus):
     for i, t in corpus[0]:
         ids = text_encoder(path).encode(t or "") + bytes(4)
         cuts = [0, *range(len(ids) % 256 or 256, len(ids) + 1, 256)]
-        want.update((i, k, a // 4, zlib.crc32(ids[a:b])) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)))
-    assert Counter((r.doc_id, r.piece, r.start, r.ids_crc32) for r in got) == want
+        want.update((i, k, a // 4, ids[a:b]) for k, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)))
+    assert Counter((r.doc_id, r.piece, r.start, bytes(r.ids)) for r in got) == want
+    assert all(r.length == len(r.ids) // 4 for r in got)
     filled = Counter()
     for r in sorted(got, key=lambda r: (r.sequence_id, r.offset)):
         assert r.offset == filled[r.sequence_id]

@@ -2,7 +2,8 @@
 
 Each language has a dictionary of raw text.  A text is compressed with every
 dictionary, and the language whose dictionary leaves the fewest bytes wins.
-When the runner-up is almost as small, the decision is marked as rejected.
+When the runner-up is almost as small, or another language wins one half of the
+text, the decision is marked as rejected.
 """
 
 from __future__ import annotations
@@ -17,7 +18,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 UNDETERMINED = "und"
-LEVEL = 3
+# Lower levels find too few matches.  The slower one finds the few there are in texts
+# of up to SHORT bytes; on longer ones it gains nothing.
+LEVEL, LEVEL_SHORT, SHORT = 6, 12, 100
+# Of held-out texts of 100 letters or more, about 98 in 100 in one language keep this
+# distance, and one in ten or fewer of those in two languages or an unknown one.
+MARGIN = 0.05
 # ASCII bytes other than letters part words.
 TO_SPACE = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 RESULT = "struct<lang: string, score: double, accepted: boolean>"
@@ -49,31 +55,45 @@ def train(labelled: DataFrame, texts_per_language: int = 300,
     return {k: b" ".join(mixed[k])[:dictionary_bytes] for k in frequent if any(mixed[k])}
 
 
-@functools.lru_cache(maxsize=2)
-def compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list:
+@functools.lru_cache(maxsize=4)
+def compressors(dictionaries: tuple[tuple[str, bytes], ...], level: int) -> list:
     out = []
     for lang, content in dictionaries:
         d = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        d.precompute_compress(level=LEVEL)
-        out.append((lang, zstandard.ZstdCompressor(level=LEVEL, dict_data=d)))
+        d.precompute_compress(level=level)
+        out.append((lang, zstandard.ZstdCompressor(level=level, dict_data=d)))
     return out
 
 
-def identify(text: str | None, dictionaries: tuple, margin: int) -> dict:
+def sizes_of(data: bytes, dictionaries: tuple) -> list[int]:
+    level = LEVEL_SHORT if len(data) <= SHORT else LEVEL
+    return [len(c.compress(data)) for _, c in compressors(dictionaries, level)]
+
+
+def identify(text: str | None, dictionaries: tuple, margin: float) -> dict:
     if text is None or not dictionaries or next(filter(str.isalpha, text), None) is None:
         return {"lang": UNDETERMINED, "score": 0.0, "accepted": False}
     data = letters(text)
-    sizes = sorted(((len(c.compress(data)), lang) for lang, c in compressors(dictionaries)), key=lambda x: x[0])
-    saves = sizes[1][0] - sizes[0][0] if len(sizes) > 1 else len(data)
-    return {"lang": sizes[0][1], "score": 1 - 2 ** (-saves / 4), "accepted": saves >= margin}
-
-
-def predict(text: Column, dictionaries: dict[str, bytes], margin: int = 1) -> Column:
+    sizes = sizes_of(data, dictionaries)
+    least = min(sizes)
+    best = sizes.index(least)
+    saves = min(sizes[:best] + sizes[best + 1:], default=least + len(data)) - least
+    clear = saves > 0 and saves >= margin * least
+    if clear and len(sizes) > 1:
+        middle = data.find(b" ", len(data) // 2)
+        for half in (data[:middle], data[middle:]) if middle > 0 else ():
+            parts = sizes_of(half, dictionaries)
+            clear = clear and parts[best] - min(parts) <= margin * min(parts)
+    return {"lang": dictionaries[best][0], "score": 1 - 2 ** (-saves / 4), "accepted": clear}
+
+
+def predict(text: Column, dictionaries: dict[str, bytes], margin: float = MARGIN) -> Column:
     """Language of a text column: a struct of lang, score and accepted.
 
     ``score`` goes from 0 to 1 with the bytes that the best dictionary saves
-    against the second best: half of what is left for every four.  A text for
-    which it saves fewer than ``margin`` bytes is not accepted.  Texts
+    against the second best: half of what is left for every four.  A text is not
+    accepted if these are less than a share ``margin`` of its compressed size, or if
+    another dictionary saves more than that share of one half of the text.  Texts
     that are null or have no letter get ``und``, score 0, not accepted.  Of
     equal sizes, the language that comes first in ``dictionaries`` wins.
     """

@@ -169,6 +169,19 @@ def test_languages_of_held_out_texts(spark):
     assert language_id.train(spark.createDataFrame([], "text string, lang string")) == {}
 
 
+def test_only_texts_in_one_known_language_are_accepted(spark):
+    words = {"aa": "ka lo mi nu per sol tav", "bb": "xir yom zed qua wop gur fen", "cc": "hib duf jek vos rax cun tyl"}
+    rng = random.Random(5)
+    text = lambda lang, n: " ".join("".join(rng.choices(words[lang].split(), k=2)) for _ in range(n))
+    known = language_id.train(spark.createDataFrame([(text(k, 30), k) for k in ("aa", "bb") for _ in range(40)], "text string, lang string"))
+    clean = [text(k, n) for k in ("aa", "bb") for n in (10, 30, 200) for _ in range(5)]
+    mixed = [f"{text(a, n)} {text(b, n)}" for a, b in (("aa", "bb"), ("bb", "aa")) for n in (15, 100) for _ in range(5)]
+    unknown = [text("cc", n) for n in (30, 200) for _ in range(5)]
+    for texts, want in ((clean, 1), (mixed, 0), (unknown, 0)):
+        got = spark.createDataFrame([(t,) for t in texts], "text string").select(language_id.predict(F.col("text"), known).alias("p")).collect()
+        assert [int(r.p.accepted) for r in got] == [want] * len(texts)
+
+
 def test_toxic_spans_and_scores(spark):
     texts, letters = [], str.maketrans("0123456789", "abcdefghij")
     for i in range(120):

@@ -101,25 +101,28 @@ def fit(texts: list[tuple[list[bytes], int]], steps: int = 60, decay: float = 0.
     """
     known = telling_words(texts)
     index = {w: i + 1 for i, w in enumerate(known)}
-    inputs, tags = [], []
+    windows: dict[int, list[tuple[np.ndarray, np.ndarray]]] = defaultdict(list)  # by length
     for words, toxic in texts:
         ids = np.fromiter((index.get(w, 0) for w in words), np.int64, len(words))
         for start in range(0, len(ids), WINDOW):
             part = ids[start:start + WINDOW]
-            if len(part) == WINDOW and (part.any() or start == 0):
-                inputs.append(part)
-                tags.append((part > 0) * toxic)
+            if part.any() or start == 0:
+                windows[len(part)].append((part, (part > 0) * toxic))
     weight, move = np.zeros(len(known) + 1), np.zeros((2, 2))
-    if inputs:
-        x, y = np.array(inputs), np.array(tags)
-        true_word = np.bincount(x.ravel(), y.ravel(), len(weight))
-        true_move = np.array([[np.sum((y[:, :-1] == a) & (y[:, 1:] == b)) for b in (0, 1)] for a in (0, 1)])
+    if windows:
+        inputs = [np.array([x for x, _ in same]) for same in windows.values()]
+        tags = [np.array([y for _, y in same]) for same in windows.values()]
+        true_word = sum(np.bincount(x.ravel(), y.ravel(), len(weight)) for x, y in zip(inputs, tags, strict=True))
+        true_move = np.array([[sum(np.sum((y[:, :-1] == a) & (y[:, 1:] == b)) for y in tags) for b in (0, 1)]
+                              for a in (0, 1)])
         mean = [np.zeros_like(weight), np.zeros_like(move)]
         size = [np.zeros_like(weight), np.zeros_like(move)]
         for step in range(1, steps + 1):  # Adam's method on the penalised log-likelihood
-            one, pair = marginals(weight[x], move)
-            slopes = (true_word - np.bincount(x.ravel(), one.ravel(), len(weight)) - decay * weight,
-                      true_move - pair.sum((0, 1)) - decay * move)
+            slopes = (true_word - decay * weight, true_move - decay * move)
+            for x in inputs:
+                one, pair = marginals(weight[x], move)
+                slopes[0][:] -= np.bincount(x.ravel(), one.ravel(), len(weight))
+                slopes[1][:] -= pair.sum((0, 1))
             for k, (values, slope) in enumerate(zip((weight, move), slopes, strict=True)):
                 mean[k] = 0.9 * mean[k] + 0.1 * slope
                 size[k] = 0.99 * size[k] + 0.01 * slope ** 2

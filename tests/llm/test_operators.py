@@ -197,6 +197,19 @@ def test_toxic_spans_and_scores(spark):
     assert toxicity.train(spark.createDataFrame([], "text string, toxic int")).words == {}
 
 
+def test_toxic_words_are_learned_from_short_texts(spark):
+    texts, letters = [], str.maketrans("0123456789", "abcdefghij")
+    for i in range(160):
+        words = prose(i, 3 + i % 25).translate(letters).split()
+        if i % 4 == 0:
+            words[i % len(words)] = "blorg"  # stands in for an insult
+        texts.append((" ".join(words), int(i % 4 == 0)))
+    model = toxicity.train(spark.createDataFrame(texts, "text string, toxic int"))
+    bad, clean = toxicity.tag("wa blorg wb", model), toxicity.tag("wa wb wc", model)
+    assert bad["score"] > 0.5 > clean["score"]
+    assert bad["spans"] == [{"start": 3, "end": 8}] and clean["spans"] == []
+
+
 def test_near_duplicates_equal_brute_force(spark, corpus):
     rows, docs = corpus
     sets = [(i, near_duplicates.shingles(t, 5)) for i, t in rows]

@@ -18,6 +18,7 @@ from tally.llm import (
     top_k,
     toxicity,
     url_filter,
+    whitening,
 )
 from tally.session import ship_package, work_dir
 from tally.sources import read_table
@@ -70,17 +71,30 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
                         F.col("found.spans").alias("spans"))
 
 
-def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """The 20 best matches by inner product of every twentieth vector, in steps of 1/64."""
-    ship_package(spark)
+def whole_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """Vectors in whole steps of 1/64: id, vector.  Those with a missing or non-finite part are left out."""
     rows = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("e"))
     odd = F.exists("e", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    rows = rows.where(F.col("e").isNotNull() & ~odd).select(
+    return rows.where(F.col("e").isNotNull() & ~odd).select(
         F.col("vec_id").alias("id"), F.transform("e", lambda x: F.floor(x * 64)).alias("vector"))
-    best = top_k.top_k(rows, "id % 20 = 0", 20)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 best matches by inner product of every twentieth vector, in steps of 1/64."""
+    ship_package(spark)
+    best = top_k.top_k(whole_vectors(spark, root), "id % 20 = 0", 20)
     return best.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
 
 
+def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The first 16 whitened components of every vector, in steps of 1/64 from an origin of a million."""
+    ship_package(spark)
+    rows = whole_vectors(spark, root).withColumn("vector", F.transform("vector", lambda x: x + 1_000_000))
+    return whitening.whiten(rows, 16).select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").cast("bigint").alias("deviation"),
+        "whitened", "explained", "identity_error")
+
+
 def stored_token_ids(spark: SparkSession, root: str) -> DataFrame:
     """Write the token ids of all documents as shards, and return each document's ids as read back."""
     ship_package(spark)

@@ -87,11 +87,14 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def whitened_vectors(spark: SparkSession, root: str) -> DataFrame:
-    """The first 16 whitened components of every vector, in steps of 1/64 from an origin of a million."""
+    """The first 16 whitened components of every vector, in steps of 1/64 from an origin of a million.
+
+    A deviation beyond the range of a bigint is null; the operator itself returns it as a decimal.
+    """
     ship_package(spark)
     rows = whole_vectors(spark, root).withColumn("vector", F.transform("vector", lambda x: x + 1_000_000))
     return whitening.whiten(rows, 16).select(
-        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").cast("bigint").alias("deviation"),
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("bigint").alias("deviation"),
         "whitened", "explained", "identity_error")
 
 

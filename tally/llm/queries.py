@@ -13,6 +13,7 @@ from tally.llm import (
     language_id,
     near_duplicates,
     packing,
+    quality,
     repeated_passages,
     token_shards,
     top_k,
@@ -71,6 +72,20 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
                         F.col("found.spans").alias("spans"))
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document; a fifth of the documents is held out of training.
+
+    ``predicted`` is 1 from a score of 0.3 on, so that a document goes only if it is likely poor.
+    """
+    ship_package(spark)
+    docs = read_table(spark, root, "documents")
+    held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
+    labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = quality.train(docs.where(~held_out), labels)
+    found = docs.select("doc_id", held_out.alias("held_out"), quality.score(F.col("text"), model).alias("score"))
+    return found.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+
+
 def whole_vectors(spark: SparkSession, root: str) -> DataFrame:
     """Vectors in whole steps of 1/64: id, vector.  Those with a missing or non-finite part are left out."""
     rows = read_table(spark, root, "embeddings").select("vec_id", F.col("embedding").cast("array<double>").alias("e"))

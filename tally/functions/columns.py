@@ -16,6 +16,8 @@ MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 # Largest magnitude that fits decimal(18,2): amounts at or above it are rejected.
 MONEY_LIMIT = 1e16
+# Largest magnitude of epoch milliseconds that a timestamp, a long of microseconds, holds.
+MILLIS_LIMIT = 9_223_372_036_854_775
 
 
 def col(c: str | Column) -> Column:
@@ -34,9 +36,17 @@ def utc_hour(ts: str | Column) -> Column:
     return F.timestamp_micros(hours * F.lit(MICROS_PER_HOUR))
 
 
+def fits_timestamp(ms: str | Column) -> Column:
+    """Whether a timestamp can hold these epoch milliseconds; null where they are null."""
+    return col(ms).between(-MILLIS_LIMIT, MILLIS_LIMIT)
+
+
 def millis_to_timestamp(ms: str | Column) -> Column:
-    """Epoch milliseconds to a timestamp instant (negative values before 1970)."""
-    return F.timestamp_millis(col(ms))
+    """Epoch milliseconds to a timestamp instant (negative values before 1970).
+
+    Milliseconds that no timestamp holds give null.
+    """
+    return F.when(fits_timestamp(ms), F.timestamp_millis(col(ms)))
 
 
 def timestamp_to_millis(ts: str | Column) -> Column:

@@ -25,6 +25,7 @@ POSITION = ["src_partition", "src_offset"]
 BAD_TYPE = "bad_type"
 NULL_CUSTOMER = "null_customer"
 NULL_TIME = "null_time"
+BAD_TIME = "bad_time"
 BAD_AMOUNT = "bad_amount"
 
 TRANSACTION_COLUMNS = ["src_partition", "src_offset", "log_time", "transaction_type",
@@ -50,6 +51,7 @@ def reject_reason() -> Column:
         F.when(~C.known_type("transaction_type"), F.lit(BAD_TYPE))
         .when(F.col("customer_id").isNull(), F.lit(NULL_CUSTOMER))
         .when(F.col("transaction_time").isNull(), F.lit(NULL_TIME))
+        .when(~C.fits_timestamp("transaction_time"), F.lit(BAD_TIME))
         .when(C.money(amount).isNull(), F.lit(BAD_AMOUNT))
     )
 
@@ -61,7 +63,7 @@ def is_valid() -> Column:
     amount = F.coalesce(F.col("amount"), F.lit(0.0))
     return (F.col("transaction_type").isin(*S.TRANSACTION_TYPES)
             & F.col("customer_id").isNotNull()
-            & F.col("transaction_time").isNotNull()
+            & C.fits_timestamp("transaction_time")
             & C.money(amount).isNotNull())
 
 

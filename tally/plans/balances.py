@@ -9,6 +9,7 @@ from tally.functions import columns as C
 from tally.operators import balances as B
 from tally.operators import reports as R
 from tally.operators import running as RUN
+from tally.operators.peaks import peak_windows
 from tally.plans.common import counted, transactions
 from tally.sources import read_table
 
@@ -200,3 +201,10 @@ def daily_statement(spark: SparkSession, root: str) -> DataFrame:
                     .cast("decimal(38,2)").alias("closing_balance"), "postings")
 
 
+def peak_withdrawals(spark: SparkSession, root: str, hours: int = 24) -> DataFrame:
+    """The most each customer withdrew within any ``hours`` hours, when, and in how many withdrawals.
+
+    Finds bursts that the fraud flag missed.  Negative amounts lower a window's total.
+    """
+    c = counted(spark, root, ["customer_id", "transaction_type", "amount", "transaction_time"])
+    return peak_windows(c.where(C.is_debit()), "customer_id", "transaction_time", "amount", hours)

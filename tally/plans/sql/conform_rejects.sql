@@ -10,6 +10,7 @@ r AS (
                      OR transaction_type NOT IN ('OPENING', 'WITHDRAW', 'DEPOSIT') THEN 'bad_type'
                 WHEN customer_id IS NULL THEN 'null_customer'
                 WHEN transaction_time IS NULL THEN 'null_time'
+                WHEN transaction_time NOT BETWEEN -9223372036854775 AND 9223372036854775 THEN 'bad_time'
                 WHEN isnan(COALESCE(amount, 0)) OR abs(COALESCE(amount, 0)) >= 1e16 THEN 'bad_amount'
            END AS reject_reason
     FROM raw

@@ -87,3 +87,12 @@ def test_outcome_folders_hold_valid_rows_and_quarantine(spark, tmp_path):
     assert sorted(CF.read_valid_outcomes(spark, path).collect()) == sorted(CF.conform(df).collect())
     got = sorted((r.src_offset, r.reject_reason) for r in CF.read_rejected_outcomes(spark, path).collect())
     assert got == [(1, "bad_type"), (2, "bad_amount")]
+
+
+def test_times_that_no_timestamp_holds_are_set_aside(spark):
+    limit = 9_223_372_036_854_775
+    for ms in (limit + 1, -limit - 1, 2**63 - 1, -2**63):
+        df = one(spark, ms=ms)
+        assert conformed(df) is None
+        assert reason(df) == "bad_time"
+    assert CF.conform(one(spark, ms=limit)).count() == 1

@@ -57,3 +57,13 @@ def as_kafka_records(df: DataFrame, key: str | None, value: str = "msg_value") -
     """Rows for the Kafka sink: ``key`` as UTF-8 bytes (null when no key) and the framed value."""
     k = F.encode(F.col(key), "UTF-8") if key else F.lit(None).cast("binary")
     return df.select(k.alias("key"), F.col(value).alias("value"))
+
+
+def publish_messages(messages: DataFrame, bootstrap_servers: str, topic: str, **options: str) -> None:
+    """Send framed messages (msg_key, msg_value as bytes) to a topic; the broker gives partition and offset.
+
+    A batch sent again after a failure arrives twice, which does no harm where
+    messages carry absolute values.
+    """
+    writer = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value")).write.format("kafka")
+    writer.option("kafka.bootstrap.servers", bootstrap_servers).option("topic", topic).options(**options).save()

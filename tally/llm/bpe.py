@@ -215,7 +215,8 @@ class Encoder(dict):
         value = self.fresh.get(word)
         if value is None:
             core = word.rstrip(SIGNS)
-            if core != word and core.isalpha():
+            # some letters become a letter and a mark, which joins the signs after it
+            if core != word and core.isalpha() and (core.isascii() or self.normalize(core).isalpha()):
                 value = self[core] + self[word[len(core):]]
             else:
                 value = self.pieces_of(word)

@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 UNDETERMINED = "und"
-# Lower levels find too few matches.  The slower one finds the few there are in texts
-# of up to SHORT bytes; on longer ones it gains nothing.
-LEVEL, LEVEL_SHORT, SHORT = 6, 12, 100
+# A thorough search for matches: quicker ones miss many of the few that short texts have.
+SEARCH = zstandard.ZstdCompressionParameters(
+    strategy=zstandard.STRATEGY_BTLAZY2, min_match=3, search_log=3, target_length=8, window_log=18, chain_log=17, hash_log=17)
+# Parts of a long text that a dictionary learns from.
+STRETCHES = 5
 # Of held-out texts of 100 letters or more, about 98 in 100 in one language keep this
 # distance, and one in ten or fewer of those in two languages or an unknown one.
 MARGIN = 0.05
@@ -34,40 +36,41 @@ def letters(text: str) -> bytes:
     return b" ".join(text.lower().encode().translate(TO_SPACE).split())
 
 
-def train(labelled: DataFrame, texts_per_language: int = 300,
-          dictionary_bytes: int = 100_000) -> dict[str, bytes]:
+def train(labelled: DataFrame, texts_per_language: int = 100, letters_per_text: int = 1000) -> dict[str, bytes]:
     """A raw-content dictionary for each language of ``labelled`` (text, lang), most frequent first.
 
     The driver gets a stratified sample of about ``texts_per_language`` texts a
-    language; each gives at most a fiftieth of the dictionary.  Rows without
-    text or language teach nothing.
+    language.  A text of more than ``letters_per_text`` gives that many in stretches
+    from all over it.  Rows without text or language teach nothing.
     """
     rows = labelled.select("text", "lang").dropna()
-    share = dictionary_bytes // 50
     counts = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     sample = rows.sampleBy("lang", {k: min(1.0, texts_per_language / n) for k, n in counts.items()},
                            seed=7)
-    found: dict[str, list[bytes]] = {k: [] for k in counts}
-    for r in sample.select("lang", F.substring("text", 1, share).alias("text")).collect():
-        found[r["lang"]].append(letters(r["text"])[:share])
-    mixed = {k: sorted(set(v), key=lambda t: hashlib.md5(t).digest()) for k, v in found.items()}
+    size, free = letters_per_text // STRETCHES, F.char_length("text") - letters_per_text // STRETCHES
+    stretches = F.concat_ws(" ", *[F.substring(F.col("text"), (1 + free * i / (STRETCHES - 1)).cast("int"), F.lit(size))
+                                   for i in range(STRETCHES)])
+    text = F.when(F.char_length("text") > letters_per_text, stretches).otherwise(F.col("text"))
+    found: dict[str, set[bytes]] = {k: set() for k in counts}
+    for r in sample.select("lang", text.alias("text")).collect():
+        found[r["lang"]].add(letters(r["text"]))
+    mixed = {k: sorted(v, key=lambda t: hashlib.md5(t).digest()) for k, v in found.items()}
     frequent = sorted(mixed, key=lambda k: (-counts[k], k))
-    return {k: b" ".join(mixed[k])[:dictionary_bytes] for k in frequent if any(mixed[k])}
+    return {k: b" ".join(mixed[k]) for k in frequent if any(mixed[k])}
 
 
 @functools.lru_cache(maxsize=4)
-def compressors(dictionaries: tuple[tuple[str, bytes], ...], level: int) -> list:
+def compressors(dictionaries: tuple[tuple[str, bytes], ...]) -> list[zstandard.ZstdCompressor]:
     out = []
-    for lang, content in dictionaries:
+    for _, content in dictionaries:
         d = zstandard.ZstdCompressionDict(content, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        d.precompute_compress(level=level)
-        out.append((lang, zstandard.ZstdCompressor(level=level, dict_data=d)))
+        d.precompute_compress(compression_params=SEARCH)
+        out.append(zstandard.ZstdCompressor(compression_params=SEARCH, dict_data=d))
     return out
 
 
 def sizes_of(data: bytes, dictionaries: tuple) -> list[int]:
-    level = LEVEL_SHORT if len(data) <= SHORT else LEVEL
-    return [len(c.compress(data)) for _, c in compressors(dictionaries, level)]
+    return [len(c.compress(data)) for c in compressors(dictionaries)]
 
 
 def identify(text: str | None, dictionaries: tuple, margin: float) -> dict:

@@ -63,8 +63,8 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     ship_package(spark)
     docs = read_table(spark, root, "documents")
     held_out = F.coalesce(fold(F.col("doc_id"), 5) == 0, F.lit(False))
-    labels = read_table(spark, root, "labels").select("doc_id", "toxic")
-    model = toxicity.train(docs.where(~held_out).select("doc_id", "text").join(labels, "doc_id"))
+    labels = read_table(spark, root, "labels").where(~held_out).select("doc_id", F.col("toxic").alias("label"))
+    model = toxicity.train(docs.where(~held_out), labels)
     found = docs.select("doc_id", held_out.alias("held_out"),
                         toxicity.score(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.score").alias("score"),

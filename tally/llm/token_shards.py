@@ -23,7 +23,6 @@ SHARD_IDS = 1 << 20
 # Symbols fit in 16 bits; the last one parts documents and is never in a pair.
 PART = (1 << 16) - 1
 LEAST_COUNT = 8
-ROUNDS = 8
 SHARD = pa.schema([
     ("part", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
     ("lengths", pa.list_(pa.int64())), ("first_rule", pa.int32()),
@@ -32,38 +31,70 @@ SHARD_DDL = ("part int, shard int, doc_ids array<bigint>, lengths array<bigint>,
              "rules binary, rule_lengths binary, symbols binary")
 
 
+def places(pairs: np.ndarray) -> np.ndarray:
+    """Where a pair stands in tables of 2^20 places; a few pairs share one."""
+    return (pairs * np.uint32(0x9E3779B1) >> np.uint32(12)).astype(np.intp)
+
+
+def leftmost(hit: np.ndarray) -> np.ndarray:
+    """Which of the ascending positions stay if, from the left, one goes that directly follows another that stays."""
+    stays = np.ones(len(hit), bool)
+    close = np.flatnonzero(hit[1:] - hit[:-1] == 1)
+    starts = np.flatnonzero(np.diff(close, prepend=-2) != 1)
+    steps = close - np.repeat(close[starts], np.diff(starts, append=len(close)))
+    stays[close[steps % 2 == 0] + 1] = False
+    return stays
+
+
 def compress(symbols: np.ndarray, first_rule: int) -> tuple[np.ndarray, np.ndarray]:
     """Replace frequent pairs of 16-bit symbols; returns the symbols left and the rules (n, 2).
 
     Rule i makes symbol ``first_rule + i``.  Where chosen pairs overlap, the
-    leftmost of them is replaced.
+    leftmost of them is replaced.  Passes go on until no pair is frequent or no
+    symbol is free.  Only pairs with a symbol of the pass before can have become
+    frequent, so later passes count those, and frequent ones that had to wait.
     """
     rules = [np.zeros((0, 2), np.uint16)]
-    free = first_rule
-    for _ in range(ROUNDS):
+    free, newest = first_rule, 0
+    waiting = np.zeros(1 << 20, bool)
+    while free < PART:
         pairs = symbols[:-1].astype(np.uint32) << 16 | symbols[1:]
-        fit = (symbols[:-1] != PART) & (symbols[1:] != PART)
-        ordered = np.sort(pairs[fit])
-        edges = np.flatnonzero(np.diff(ordered, prepend=ordered[:1] + 1, append=ordered[-1:] + 1))
-        if len(ordered) == 0:
-            break
-        count, kind = np.diff(edges), ordered[edges[:-1]]
+        place = places(pairs)
+        new = symbols >= newest
+        at = np.flatnonzero(waiting[place] | new[:-1] | new[1:])
+        pairs, place = pairs[at], place[at]
+        some = np.flatnonzero((np.bincount(place, minlength=1 << 20) >= LEAST_COUNT)[place])
+        some = some[(pairs[some] < PART << 16) & (pairs[some] & PART != PART)]
+        at, pairs, place = at[some], pairs[some], place[some]
+        ordered = np.sort(pairs)
+        edges = np.flatnonzero(np.diff(ordered, prepend=PART, append=PART))  # no pair here is 0 and the last symbol
+        count = np.diff(edges)
         often = np.flatnonzero(count >= LEAST_COUNT)
-        room = (PART - free + 1) // 2
-        chosen = np.sort(kind[often[np.argsort(-count[often], kind="stable")[:room]]])
-        if len(chosen) == 0:
+        kind = ordered[edges[often[np.argsort(-count[often], kind="stable")]]]
+        if len(kind) == 0:
             break
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = np.flatnonzero((chosen[at] == pairs) & fit)
-        # in a run of overlapping pairs, take every other one from its start
-        starts = np.flatnonzero(np.diff(hit, prepend=-2) != 1)
-        run = np.repeat(hit[starts], np.diff(starts, append=len(hit)))
-        hit = hit[(hit - run) % 2 == 0]
+        # part of the free symbols are left for pairs of new symbols
+        chosen = kind[:-(-(PART - free) * 5 // 8)]
+        waiting[:] = False
+        waiting[places(kind[len(chosen):])] = True
+        # of chosen pairs that share a place one is replaced now, the others wait
+        slot = np.zeros(1 << 20, np.int32)
+        slot[places(chosen)] = np.arange(len(chosen))
+        owner = slot[places(chosen)] == np.arange(len(chosen))
+        waiting[places(chosen[~owner])] = True
+        chosen = chosen[owner]
+        slot[places(chosen)] = np.arange(len(chosen))
+        rule = slot[place]
+        fits = np.flatnonzero(chosen[rule] == pairs)
+        hit, rule = at[fits], rule[fits]
+        stays = leftmost(hit)
         symbols = symbols.copy()
-        symbols[hit] = free + at[hit]
-        symbols = np.delete(symbols, hit + 1)
+        symbols[hit[stays]] = free + rule[stays]
+        kept = np.ones(len(symbols), bool)
+        kept[hit[stays] + 1] = False
+        symbols = symbols[kept]
         rules.append(np.stack([chosen >> 16, chosen & PART], axis=1).astype(np.uint16))
-        free += len(chosen)
+        newest, free = free, free + len(chosen)
     return symbols, np.concatenate(rules)
 
 
@@ -110,6 +141,8 @@ def shards_of(batches: Iterator[pa.RecordBatch], tokenizer_file: str) -> Iterato
     """Encode ordered documents and close a shard whenever it has enough ids."""
     coder, part = text_encoder(tokenizer_file), TaskContext.get().partitionId()
     first_rule = 1 + max(coder.any.tokenizer.get_vocab().values())
+    if first_rule > PART:
+        raise ValueError(f"token ids up to {first_rule - 1} don't fit the 16 bits of a symbol")
     number, filled = 0, 0
     ids: list[int | None] = []
     parts: list[bytes] = []

@@ -16,9 +16,10 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from tally.llm.samples import labelled_texts
+
 SPAN = "array<struct<start: int, end: int>>"
 RESULT = f"struct<score: double, spans: {SPAN}>"
 # ASCII bytes other than letters part words.
@@ -91,7 +92,7 @@ def telling_words(texts: list[tuple[list[bytes], int]], least: float = 12.0) ->
                 ratio += 2 * (n - bad) * math.log((n - bad) / n / (1 - rate))
             if ratio >= least and bad > 0.8 * n:
                 out.append((-ratio, w))
-    return [w for _, w in sorted(out)[:2000]]
+    return [w for _, w in sorted(out)]
 
 
 def fit(texts: list[tuple[list[bytes], int]], steps: int = 60, decay: float = 0.01) -> Model:
@@ -143,14 +144,13 @@ def link(amounts: np.ndarray, toxic: np.ndarray, weights: np.ndarray) -> tuple[f
     return float(at[0]), float(at[1])
 
 
-def train(labelled: DataFrame, texts_per_label: int = 1500, longest: int = 20_000) -> Model:
-    """Fit on a stratified sample of ``labelled`` (text, toxic): the driver gets about
-    ``texts_per_label`` texts of each label, the first ``longest`` characters of each."""
-    rows = labelled.select("text", F.col("toxic").cast("int").alias("toxic")).dropna().where("toxic in (0, 1)")
-    counts = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
-    sample = rows.sampleBy("toxic", {k: min(1.0, texts_per_label / n) for k, n in counts.items()}, seed=7)
-    found = sample.select(F.substring("text", 1, longest).alias("text"), "toxic").collect()
-    texts = sorted((words_of(r["text"]), r["toxic"]) for r in found)
+def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 1500, letters: int = 8 << 20) -> Model:
+    """Fit on a sample of the documents (doc_id, text) that ``labels`` (doc_id, label) marks toxic, 1, or clean, 0.
+
+    The driver gets at most ``texts_per_label`` whole texts and ``letters`` bytes of each label.
+    """
+    found, counts = labelled_texts(docs, labels, texts_per_label, letters)
+    texts = sorted((words_of(r["text"]), r["label"]) for r in found)
     taken = Counter(toxic for _, toxic in texts)
     # each half's documents are scored by the field of the other half, so the link sees new texts
     halves = [texts[0::2], texts[1::2]]

@@ -54,6 +54,17 @@ def empty(spark):
     return spark.createDataFrame([], DOC)
 
 
+def test_every_letter_before_a_sign_is_encoded_as_by_the_library():
+    path = tokenizer_path("word_bpe_49k.json")
+    library, coder = Tokenizer.from_file(path), bpe.encoder(path)
+    library.no_truncation()
+    words = [f"{chr(c)}! a{chr(c)}." for c in range(0x110000) if chr(c).isalpha()]
+    coder.learn(words)
+    want = library.encode_batch(words, add_special_tokens=False)
+    assert [w for w, w_ids in zip(words, want, strict=True)
+            if np.frombuffer(coder.encode(w), "<u4").tolist() != w_ids.ids] == []
+
+
 def test_components_find_chains_stars_and_loops(spark):
     edges = [(5, 4), (4, 3), (3, 9), (20, 21), (21, 20), (7, 7), (None, 1)] + [(100, i) for i in range(101, 140)]
     got = {r.id: r.component for r in components(spark.createDataFrame(edges, "a long, b long")).collect()}
@@ -182,6 +193,11 @@ def test_only_texts_in_one_known_language_are_accepted(spark):
         assert [int(r.p.accepted) for r in got] == [want] * len(texts)
 
 
+def toxicity_model(spark, texts):
+    rows = spark.createDataFrame([(i, *row) for i, row in enumerate(texts)], f"{DOC}, label int")
+    return toxicity.train(rows.select("doc_id", "text"), rows.select("doc_id", "label"))
+
+
 def test_toxic_spans_and_scores(spark):
     texts, letters = [], str.maketrans("0123456789", "abcdefghij")
     for i in range(120):
@@ -189,12 +205,12 @@ def test_toxic_spans_and_scores(spark):
         if i % 4 == 0:
             words[10], words[30] = "blorg", "Snarf!"  # stand in for insults
         texts.append((" ".join(words), int(i % 4 == 0)))
-    model = toxicity.train(spark.createDataFrame([*texts, (None, 1), ("x", None)], "text string, toxic int"))
+    model = toxicity_model(spark, [*texts, (None, 1), ("x", None)])
     rows = spark.createDataFrame([("wa blorg wb, SNARF wc",), ("wa wb wc",), ("",), (None,)], "text string")
     bad, *clean = [r.t for r in rows.select(toxicity.score(F.col("text"), model).alias("t")).collect()]
     assert bad.score > 0.5 and [(s.start, s.end) for s in bad.spans] == [(3, 8), (13, 18)]
     assert all(r.score < 0.5 and r.spans == [] for r in clean)
-    assert toxicity.train(spark.createDataFrame([], "text string, toxic int")).words == {}
+    assert toxicity_model(spark, []).words == {}
 
 
 def test_toxic_words_are_learned_from_short_texts(spark):
@@ -204,7 +220,7 @@ def test_toxic_words_are_learned_from_short_texts(spark):
         if i % 4 == 0:
             words[i % len(words)] = "blorg"  # stands in for an insult
         texts.append((" ".join(words), int(i % 4 == 0)))
-    model = toxicity.train(spark.createDataFrame(texts, "text string, toxic int"))
+    model = toxicity_model(spark, texts)
     bad, clean = toxicity.tag("wa blorg wb", model), toxicity.tag("wa wb wc", model)
     assert bad["score"] > 0.5 > clean["score"]
     assert bad["spans"] == [{"start": 3, "end": 8}] and clean["spans"] == []

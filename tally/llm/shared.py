@@ -2,12 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tally.session import work_dir
 
 
+def small_batches(spark: SparkSession, megabytes: int = 8) -> None:
+    """From now on pass at most so many MB of texts at a time between Spark and Python.
+
+    Each task holds a few batches on both sides; with Spark's own limit of 64 MB
+    these take more memory than the work itself.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(megabytes << 20))
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 

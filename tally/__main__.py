@@ -16,7 +16,7 @@ import inspect
 import sys
 
 PLAN_MODULES = ["balances", "reports", "log_audit", "changelog", "postings", "routing", "wire",
-                "sql_views", "sinks", "streams", "jobs"]
+                "sql_views", "sinks", "streams", "jobs", "upkeep", "wire_balances"]
 
 
 def find_query(name: str):

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tally.session import work_dir
 
 
-def small_batches(spark: SparkSession, megabytes: int = 8) -> None:
+def small_batches(spark: SparkSession, megabytes: int = 16) -> None:
     """From now on pass at most so many MB of texts at a time between Spark and Python.
 
     Each task holds a few batches on both sides; with Spark's own limit of 64 MB

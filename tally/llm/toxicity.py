@@ -163,13 +163,33 @@ def train(docs: DataFrame, labels: DataFrame, texts_per_label: int = 1500, lette
     return replace(fit(texts), bias=bias, slope=slope)
 
 
+def tag_odds(words: list[float], move: tuple[tuple[float, float], tuple[float, float]]) -> list[float]:
+    """Odds of the toxic tag for each word of one text, from its own odds and the weights of moves.
+
+    The sums of :func:`marginals` as ratios of toxic to clean: with two tags, one
+    number a word and direction is enough.
+    """
+    (stay, enter), (leave, go_on) = ((math.exp(x) for x in row) for row in move)
+    ahead, ratio = [], 0.0
+    for i, odds in enumerate(words):
+        ratio = odds * (enter + ratio * go_on) / (stay + ratio * leave) if i else odds
+        ahead.append(ratio)
+    back = 1.0
+    for i in range(len(words) - 1, -1, -1):
+        ahead[i] *= back
+        back *= words[i]
+        back = (leave + go_on * back) / (stay + enter * back)
+    return ahead
+
+
 def amount(words: list[bytes], model: Model) -> tuple[float, np.ndarray]:
     """Logarithm of one more than the expected number of toxic words, and each word's probability."""
     if model.words.keys().isdisjoint(words):
         return 0.0, np.zeros(0)
-    weights = np.array([[model.words.get(w, model.other) for w in words]])
-    toxic = marginals(weights, np.array(model.move))[0][0]
-    return math.log1p(toxic[weights[0] != model.other].sum()), toxic
+    known, other = model.words, math.exp(model.other)
+    odds = np.array(tag_odds([math.exp(known[w]) if w in known else other for w in words], model.move))
+    toxic = odds / (1 + odds)
+    return math.log1p(toxic[[w in known for w in words]].sum()), toxic
 
 
 def tag(text: str | None, model: Model) -> dict:

@@ -3,6 +3,7 @@
 All texts are made up for the tests.
 """
 
+import itertools
 import os
 import random
 from collections import Counter
@@ -213,6 +214,20 @@ def test_toxic_spans_and_scores(spark):
     assert toxicity_model(spark, []).words == {}
 
 
+def test_tag_odds_are_sums_over_all_taggings():
+    rng = np.random.default_rng(2)
+    for n in (1, 2, 6):
+        weights, move = rng.normal(0, 2, n), rng.normal(0, 1, (2, 2))
+        total, toxic = 0.0, np.zeros(n)
+        for tags in itertools.product((0, 1), repeat=n):
+            own = np.exp(weights @ tags + sum(move[a, b] for a, b in itertools.pairwise(tags)))
+            total += own
+            toxic += own * np.array(tags)
+        odds = np.array(toxicity.tag_odds(np.exp(weights).tolist(), tuple(map(tuple, move))))
+        assert np.allclose(odds / (1 + odds), toxic / total)
+        assert np.allclose(toxicity.marginals(weights[None], move)[0][0], toxic / total)
+
+
 def test_toxic_words_are_learned_from_short_texts(spark):
     texts, letters = [], str.maketrans("0123456789", "abcdefghij")
     for i in range(160):

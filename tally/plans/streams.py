@@ -18,8 +18,8 @@ from tally.sources import read_table
 from tally.sources import wire as W
 from tally.sources.streams import read_stream
 from tally.streaming import balances as SB
-from tally.streaming import stateful as ST
 from tally.streaming.runner import drain, once_per_position
+from tally.streaming.running import running_balances
 
 FALLBACK_MS = 9000
 
@@ -152,12 +152,9 @@ def stream_latest_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def stream_running_balance(spark: SparkSession, root: str) -> DataFrame:
     """For every counted transaction, the customer's balance just after it, in processing order."""
-    out, cp = _dirs(spark, "stream-running-balance")
     counted = SB.counted_stream(read_stream(spark, root, "tx_log"),
                                 ["customer_id", "transaction_type", "amount", "transaction_time"])
-    drain(ST.running_balance_stream(counted).writeStream.format("parquet").option("path", out), cp,
-          spark=spark, start_conf=ST.STATE_CONF)
-    return spark.read.parquet(out)
+    return running_balances(spark, counted, work_dir(spark, "stream-running-balance"))
 
 
 def stream_repair_event_time(spark: SparkSession, root: str, fallback_ms: int = FALLBACK_MS) -> DataFrame:

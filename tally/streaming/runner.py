@@ -8,35 +8,16 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tally.operators.conform import POSITION
 
 
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-
-
-def drain(writer: DataStreamWriter, checkpoint: str, name: str | None = None,
-          spark=None, start_conf: dict | None = None) -> StreamingQuery:
+def drain(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
     """Start ``writer`` with ``checkpoint``, process all available input, and stop.
 
     With an existing checkpoint only input that arrived since the last run is
-    processed.  ``start_conf`` holds session settings the query needs (a
-    stream copies the session's settings when it starts); they are set for
-    the start only and the session's own values restored right after.
-    Failures of the query are raised here.
+    processed.  Failures of the query are raised here.
     """
     w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
     if name:
         w = w.queryName(name)
-    saved = {}
-    for key, value in (start_conf or {}).items():
-        saved[key] = spark.conf.get(key, None)
-        spark.conf.set(key, value)
-    try:
-        q = w.start()
-    finally:
-        for key, value in saved.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+    q = w.start()
     q.awaitTermination()
     err = q.exception()
     if err is not None:

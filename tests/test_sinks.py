@@ -52,6 +52,21 @@ def test_later_load_without_batch_id_wins(spark, tmp_path):
     assert [tuple(r) for r in table.read().collect()] == [("a", 2.0)]
 
 
+def test_an_upsert_writes_only_the_buckets_it_touches(spark, tmp_path):
+    schema = serving_schema("customer_id", "amount")
+    table = ServingTable(spark, str(tmp_path / "t"), "customer_id", schema, buckets=8)
+    table.create(spark.range(200).selectExpr("cast(id as string) customer_id", "1.0 amount"))
+    before = set(table.read().inputFiles())
+    assert len(before) == 8
+    table.upsert(spark.createDataFrame([("7", 2.0), ("new", 3.0)], "customer_id string, amount double"))
+    after = set(table.read().inputFiles())
+    assert 6 <= len(before & after) < 8
+    again = ServingTable(spark, table.path, "customer_id", schema, buckets=3)  # the table keeps its own number
+    again.upsert(spark.createDataFrame([("8", 4.0)], "customer_id string, amount double"))
+    got = {r.customer_id: r.amount for r in again.read().collect()}
+    assert got == {str(i): 1.0 for i in range(200)} | {"7": 2.0, "new": 3.0, "8": 4.0}
+
+
 def test_stream_with_new_checkpoint_applies_to_an_old_table(spark, tmp_path):
     path, schema = str(tmp_path / "t"), serving_schema("customer_id", "amount")
     for n, amount in enumerate((1.0, 2.0)):

@@ -11,8 +11,8 @@ from tally.operators import log_audit as L
 from tally.plans import jobs
 from tally.sources.streams import read_stream_folder
 from tally.streaming import balances as SB
-from tally.streaming import stateful as ST
-from tally.streaming.runner import drain, once_per_position
+from tally.streaming.runner import once_per_position
+from tally.streaming.running import running_balances
 
 
 def arrivals(spark, df, folder, parts):
@@ -105,14 +105,16 @@ def test_stream_repair_carries_across_batches_and_restarts(spark, tmp_path):
     assert got == {(0, 0): 9000, (0, 1): 500, (1, 0): 70, (0, 2): 500, (1, 1): 70, (2, 0): 9000}
 
 
-def test_stream_running_balance_laws(spark, log, tmp_path):
+# Limits at which even a small test table has customers that are split.
+HOT = {"min_hot_rows": 20, "max_hot_keys": 1000, "chunk_rows": 10}
+
+
+@pytest.mark.parametrize("hot", [{}, HOT])
+def test_stream_running_balance_laws(spark, log, tmp_path, hot):
     folder = arrivals_in_offset_order(spark, log, str(tmp_path / "in"), 3)
     counted = SB.counted_stream(stream_of(spark, folder),
                                 ["customer_id", "transaction_type", "amount", "transaction_time"])
-    out = str(tmp_path / "out")
-    drain(ST.running_balance_stream(counted, buckets=16).writeStream.format("parquet").option("path", out),
-          str(tmp_path / "cp"), spark=spark, start_conf=ST.STATE_CONF)
-    rows = spark.read.parquet(out).collect()
+    rows = running_balances(spark, counted, str(tmp_path / "job"), **hot).collect()
     by_customer = {}
     for r in rows:
         by_customer.setdefault(r.customer_id, []).append(r)
@@ -135,9 +137,7 @@ def test_stream_running_balance_matches_batch_on_time_ordered_input(spark, tmp_p
     folder = arrivals_in_offset_order(spark, df, str(tmp_path / "in"), 3)
     counted = SB.counted_stream(stream_of(spark, folder),
                                 ["customer_id", "transaction_type", "amount", "transaction_time"])
-    out = str(tmp_path / "out")
-    drain(ST.running_balance_stream(counted, buckets=4).writeStream.format("parquet").option("path", out),
-          str(tmp_path / "cp"), spark=spark, start_conf=ST.STATE_CONF)
+    streamed = running_balances(spark, counted, str(tmp_path / "job"))
     from tally.operators.running import running_sum
     from tally.functions import columns as C
     c = CF.valid_non_fraud(df, ["customer_id", "transaction_type", "amount", "transaction_time"])
@@ -146,7 +146,7 @@ def test_stream_running_balance_matches_batch_on_time_ordered_input(spark, tmp_p
     batch = running_sum(signed, "customer_id", ["transaction_time", "src_partition", "src_offset"],
                         "signed_amount", "balance_after", "transaction_time")
     want = {(r.src_partition, r.src_offset): r.balance_after for r in batch.collect()}
-    got = {(r.src_partition, r.src_offset): r.balance_after for r in spark.read.parquet(out).collect()}
+    got = {(r.src_partition, r.src_offset): r.balance_after for r in streamed.collect()}
     # Event times follow the offsets and each partition arrives in offset order,
     # so the streamed balances equal the event-time running balance row for row.
     assert got == want

@@ -106,9 +106,10 @@ def pack(items: DataFrame, room: Room = Room()) -> DataFrame:
     its own.  A null or negative length counts as 0.  Columns named sequence_id,
     offset or packing_group are replaced.
     """
-    items = saved(items.drop("sequence_id", "offset"), "packing-items")
+    items = items.drop("sequence_id", "offset").withColumn("packing_group", F.monotonically_increasing_id())
+    items = saved(items, "packing-items")  # fixes the numbers, which deal out equal rows too
     groups = -(-max(items.count(), 1) // GROUP)
-    key = F.pmod(F.xxhash64(*items.columns), F.lit(groups))
+    key = F.pmod(F.xxhash64("packing_group"), F.lit(groups))
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(batches)

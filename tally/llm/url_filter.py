@@ -15,13 +15,13 @@ from tally.llm.shared import components, saved
 
 CANONICAL = r"""(?i)<link\b(?=[^>]*\brel=["']?canonical\b)[^>]*\bhref=["']?([^"'\s>]+)"""
 REFRESH = r"""(?i)<meta\b(?=[^>]*\bhttp-equiv=["']?refresh\b)[^>]*\burl=["']?([^"'\s>]+)"""
-TRACKING = r"(?<=[?&])(utm_[a-z]+|gclid|fbclid|ref)=[^&#]*&?"
+CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
 def host_of(url: Column) -> Column:
     """What follows the first ``://`` up to ``/``, ``?`` or ``#``, A-Z in lower case; else empty."""
     host = F.regexp_extract(url, r"(?s)^.*?://([^/?#]*)", 1)
-    return F.coalesce(F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"), F.lit(""))
+    return F.coalesce(F.translate(host, CAPITALS, SMALL), F.lit(""))
 
 
 def path_of(url: Column) -> Column:
@@ -29,25 +29,45 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def plain(url: Column) -> Column:
-    """The address to which sites redirect variants of a url: https, without
-    fragment, tracking parameters, ``.html`` or a slash at the end."""
-    url = F.regexp_replace(F.regexp_replace(url, r"(?s)#.*$", ""), TRACKING, "")
-    url = F.regexp_replace(F.regexp_replace(url, r"[?&]+$", ""), r"^(?i)https?://", "https://")
-    return F.regexp_replace(url, r"(?<=[^/:])(/|\.html?)$", "")
+def address(url: Column) -> Column:
+    """One spelling for a url: scheme and host in lower case, ``.`` and ``..`` resolved, no fragment.
 
+    Null for what has no ``://``.
+    """
+    site = F.translate(F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1), CAPITALS, SMALL)
+    steps = F.split(path_of(url), "/")
+    last = F.element_at(steps, -1)
+    # a path that ends in . or .. names a folder
+    steps = F.when(last.isin(".", ".."), F.concat(steps, F.array(F.lit("")))).otherwise(steps)
+    walked = F.reduce(F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"), lambda done, step: (
+        F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.array_append(done, step))))
+    query = F.regexp_extract(url, r"(?s)^[^?#]*(\?[^#]*)", 1)
+    return F.when(site != "", F.concat(site, F.lit("/"), F.array_join(walked, "/"), query))
+
+
+def resolved(target: Column, url: Column) -> Column:
+    """The url that ``target`` means on the page ``url``, as a browser takes it; null if it is no other page."""
+    scheme, site = F.regexp_extract(url, r"(?s)^(.*?:)//", 1), F.regexp_extract(url, r"(?s)^(.*?://[^/?#]*)", 1)
+    page = F.regexp_extract(url, r"(?s)^([^?#]*)", 1)
+    folder = F.concat(site, F.regexp_extract(path_of(url), r"(?s)^(.*/)", 1))
+    folder = F.when(folder == site, F.concat(site, F.lit("/"))).otherwise(folder)
+    return (F.when((target == "") | target.startswith("#"), None)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), None)  # mail, scripts
+            .when(target.startswith("//"), F.concat(scheme, target))
+            .when(target.startswith("/"), F.concat(site, target))
+            .when(target.startswith("?"), F.concat(page, target))
+            .otherwise(F.concat(folder, target)))
 
-def alias_links(pages: DataFrame) -> DataFrame:
-    """Links (a, b) between urls of ``pages`` (url, html): redirects, refreshes, canonical addresses."""
-    rows = pages.where("url is not null")
-    site = F.regexp_extract("url", r"(?s)^(.*?://[^/?#]*)", 1)
-
-    def named(pattern: str) -> Column:
-        target = F.regexp_extract("html", pattern, 1)
-        return F.when(target.startswith("/"), F.concat(site, target)).when(target.contains("://"), target)
 
-    targets = F.array(plain(F.col("url")), plain(named(CANONICAL)), plain(named(REFRESH)))
-    return rows.select(F.col("url").alias("a"), F.explode(targets).alias("b")).dropna()
+def alias_links(pages: DataFrame) -> DataFrame:
+    """Links (a, b) between urls of ``pages`` (url, html) and the addresses they stand for:
+    their own in one spelling, and those of refreshes and canonical links."""
+    url = F.col("url")
+    named = [address(resolved(F.regexp_extract("html", pattern, 1), url)) for pattern in (CANONICAL, REFRESH)]
+    return pages.where("url is not null").select(
+        url.alias("a"), F.explode(F.array(F.coalesce(address(url), url), *named)).alias("b")).dropna()
 
 
 def fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
@@ -71,13 +91,14 @@ def judge(pages: DataFrame, rules: list[tuple[str, str, str]], links: DataFrame
     """Add host, path, rule and verdict (allow or block) to ``pages``, which has url and html.
 
     ``rules`` holds (host, path, action).  ``links`` (a, b) adds redirects known
-    from elsewhere.  A url that no rule fits, nor any of its aliases, is allowed;
+    from elsewhere.  Pages may be there twice.  A url that no rule fits, nor any of its aliases, is allowed;
     so is a null url.  Columns of ``pages`` with the names of the result are replaced.
     """
     spark = pages.sparkSession
     edges = alias_links(pages)
     if links is not None:
-        edges = edges.union(links.select("a", "b"))
+        ends = links.select(F.explode(F.array("a", "b")).alias("a"))
+        edges = edges.union(links.select("a", "b")).union(ends.select("a", address(F.col("a")).alias("b")).dropna())
     groups = saved(components(edges), "url-aliases")
     known = fitting_rules(groups.select(F.col("id").alias("url")),
                           spark.createDataFrame(rules, "host string, path string, action string"))

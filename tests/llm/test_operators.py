@@ -295,6 +295,36 @@ def test_fingerprints_tell_edited_texts_from_others(spark):
     assert all(r.x > 0.1 for r in both.select(fingerprints.likeness("a", "b").alias("x")).collect())
 
 
+def test_targets_are_resolved_as_in_a_browser(spark):
+    page = "http://Site.example/a/b.html?x=1#top"
+    cases = {"//bad.example/x": "http://bad.example/x", "/c": "http://site.example/c", "q": "http://site.example/a/q",
+             "../q?y#z": "http://site.example/q?y", "./": "http://site.example/a/", "../../../q/..": "http://site.example/",
+             "?y=2": "http://site.example/a/b.html?y=2", "HTTPS://Bad.Example": "https://bad.example/",
+             "#here": None, "": None, "mailto:someone": None}
+    df = spark.createDataFrame([(t, page) for t in cases], "t string, url string")
+    got = {r.t: r.b for r in df.select("t", url_filter.address(url_filter.resolved(F.col("t"), F.col("url"))).alias("b")).collect()}
+    assert got == cases
+
+
+def test_only_shown_links_make_aliases(spark):
+    link = '<link rel="canonical" href="{}">'.format
+    rows = [(1, "http://one.example/a", link("//bad.example/x")), (2, "http://two.example", link("q")),
+            (3, "http://three.example/p", ""), (4, "http://three.example/p.html", ""), (5, "HTTP://ONE.example/a#b", "")]
+    links = spark.createDataFrame([("http://two.example/q", "http://bad.example/"),
+                                   ("http://three.example/p", "http://bad.example/")], "a string, b string")
+    pages = spark.createDataFrame(rows, "page_id int, url string, html string")
+    got = {r.page_id: r.verdict for r in url_filter.judge(pages, [("bad.example", "/", "block")], links).collect()}
+    assert got == {1: "block", 2: "block", 3: "block", 4: "allow", 5: "block"}
+    assert url_filter.judge(pages.where("false"), []).collect() == []
+
+
+def test_equal_rows_are_packed_in_several_groups(spark):
+    items = spark.range(20_000).selectExpr("7 length", "'x' packing_group")
+    got = packing.pack(items, packing.Room(tokens=70)).groupBy("sequence_id").count().collect()
+    assert len({r.sequence_id >> 32 for r in got}) == 3
+    assert sum(r["count"] for r in got) == 20_000 and len(got) <= 2_003
+
+
 def test_url_verdicts_pass_to_aliases(spark):
     link = '<link rel="canonical" href="{}">'.format
     rows = [(1, "http://Bad.example/x", ""), (2, "http://other.example/1", link("https://bad.example/x")),

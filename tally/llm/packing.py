@@ -107,7 +107,7 @@ def pack(items: DataFrame, room: Room = Room()) -> DataFrame:
     offset or packing_group are replaced.
     """
     items = items.drop("sequence_id", "offset").withColumn("packing_group", F.monotonically_increasing_id())
-    items = saved(items, "packing-items")  # fixes the numbers, which deal out equal rows too
+    items = saved(items, "packing-items", "zstd")  # fixes the numbers, which deal out equal rows too
     groups = -(-max(items.count(), 1) // GROUP)
     key = F.pmod(F.xxhash64("packing_group"), F.lit(groups))
 

@@ -18,12 +18,13 @@ CHANGELOG_POSITION = ["topic", "src_partition", "src_offset"]
 def latest_per_key(df: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
     """For each key, ``values`` of its record with the highest (src_offset, src_partition).
 
-    A single aggregate with a max over a struct; replays of a position are
-    identical, so whichever copy wins gives the same row.
+    Works on streams too.  Replays of a position are identical, so whichever copy
+    wins gives the same row.  The position is compared as one number: with a struct
+    Spark would sort all records, while numbers and times fit a hash table that
+    holds each key once.
     """
-    latest = df.groupBy(*keys).agg(
-        F.max(F.struct("src_offset", "src_partition", *values)).alias("_w"))
-    return latest.select(*keys, *[F.col(f"_w.{c}").alias(c) for c in ("src_partition", "src_offset", *values)])
+    place = F.col("src_offset").cast("decimal(19,0)") * F.lit(2**32) + F.col("src_partition")
+    return df.groupBy(*keys).agg(*[F.max_by(c, place).alias(c) for c in ("src_partition", "src_offset", *values)])
 
 
 def latest_balance(changelog: DataFrame) -> DataFrame:

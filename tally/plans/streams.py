@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tally import schema as S
 from tally.operators import conform as CF
 from tally.operators import routing as RT
+from tally.operators.changelog import latest_per_key
 from tally.plans.wire import quarantine, typed_rows
 from tally.session import work_dir
 from tally.sinks.files import read_batches, write_batch
@@ -134,10 +135,9 @@ def stream_latest_balance(spark: SparkSession, root: str) -> DataFrame:
     base = work_dir(spark, "stream-latest-balance")
     stream = read_stream(spark, root, "balance_changelog").where(
         F.col("customer_id").isNotNull() & F.col("amount").isNotNull())
-    latest = stream.groupBy("topic", "customer_id").agg(
-        F.max(F.struct("src_offset", "src_partition", "amount")).alias("_w"))
+    latest = latest_per_key(stream, ["topic", "customer_id"], ["amount"])
     updates = latest.select(F.concat_ws("\u0000", "topic", "customer_id").alias("table_key"),
-                            "topic", "customer_id", F.col("_w.amount").alias("amount"))
+                            "topic", "customer_id", "amount")
     schema = serving_schema("table_key", "amount")
     schema = schema.add("topic", "string").add("customer_id", "string")
     table = ServingTable(spark, f"{base}/table", "table_key", schema)

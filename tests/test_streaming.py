@@ -1,6 +1,7 @@
 """Streams equal their batch forms over several micro-batches and across restarts."""
 
 import os
+import sys
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,10 +9,10 @@ from pyspark.sql import functions as F
 from tally.operators import balances as B
 from tally.operators import conform as CF
 from tally.operators import log_audit as L
-from tally.plans import jobs
+from tally.plans import jobs, streams
 from tally.sources.streams import read_stream_folder
 from tally.streaming import balances as SB
-from tally.streaming.runner import once_per_position
+from tally.streaming.runner import drain, once_per_position
 from tally.streaming.running import running_balances
 
 
@@ -167,3 +168,16 @@ def test_fraud_router_exactly_once_across_restart(spark, log, tmp_path):
     assert first["valid"] + first["fraud"] > 0
     flagged = routed.where(F.coalesce(F.col("is_fraud"), F.lit(False))).select("route").distinct().collect()
     assert [r.route for r in flagged] == ["valid"]
+
+
+@pytest.mark.parametrize("job", [streams.stream_latest_balance, jobs.changelog_sink_job])
+def test_changelog_streams_keep_the_newest_without_sorting_all_records(spark, sf0001, monkeypatch, job):
+    plans = []
+
+    def drained(writer, checkpoint):
+        query = drain(writer, checkpoint)
+        plans.append(query._jsq.explainInternal(False))
+
+    monkeypatch.setattr(sys.modules[job.__module__], "drain", drained)
+    assert job(spark, sf0001).count() > 0
+    assert plans and all("HashAggregate" in p and "SortAggregate" not in p for p in plans)

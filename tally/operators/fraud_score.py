@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tally import schema as S
+from tally.session import work_dir
 
 log = logging.getLogger(__name__)
 
@@ -26,9 +27,12 @@ PAYLOAD = ["customer_id", "transaction_type", "amount", "transaction_time"]
 
 def with_copies(tx: DataFrame) -> DataFrame:
     """Add ``copies``: at how many other positions of ``tx`` the same payload stands, 2 for more."""
-    repeated = tx.groupBy(*PAYLOAD).agg((F.count(F.lit(1)) - 1).alias("copies")).where("copies > 0")
-    return tx.join(repeated, PAYLOAD, "left").withColumn(
-        "copies", F.least(F.coalesce("copies", F.lit(0)), F.lit(2)).cast("double"))
+    repeated = tx.groupBy(*[F.col(c).alias(f"_{c}") for c in PAYLOAD]).agg(
+        (F.count(F.lit(1)) - 1).alias("copies")).where("copies > 0")
+    # null-safe, so that both sides read tx through the same filters and Spark shuffles it once
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in PAYLOAD]
+    return tx.join(repeated, same, "left").select(
+        *tx.columns, F.least(F.coalesce("copies", F.lit(0)), F.lit(2)).cast("double").alias("copies"))
 
 
 def features() -> dict[str, Column]:
@@ -45,12 +49,16 @@ def train(history: DataFrame) -> PipelineModel | None:
     """Fit on conformed transactions with their flags; None without any.
 
     The model can be saved with ``model.write().save(path)`` and loaded with
-    ``PipelineModel.load(path)`` to score later rows.
+    ``PipelineModel.load(path)`` to score later rows.  What the regression needs of
+    each row is saved first, since fitting reads the rows several times.
     """
+    spark, path = history.sparkSession, work_dir(history.sparkSession, "fraud-history")
+    with_copies(history).select("transaction_type", "amount", "copies", "is_fraud").write.parquet(path)
+    history = spark.read.parquet(path)
     if history.isEmpty():
         return None
     columns = features()
-    rows = with_copies(history).withColumns(columns).select(*columns, F.col("is_fraud").cast("double").alias("label"))
+    rows = history.select(*[c.alias(name) for name, c in columns.items()], F.col("is_fraud").cast("double").alias("label"))
     steps = [VectorAssembler(inputCols=list(columns), outputCol="features"), LogisticRegression(maxIter=50, regParam=1e-5)]
     return Pipeline(stages=steps).fit(rows)
 

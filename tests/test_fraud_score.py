@@ -51,3 +51,17 @@ def test_job_on_the_sample_tables(spark):
     scored = jobs.fraud_score_job(spark, os.path.join(data_root(), "sf0.01"))
     assert FS.rightly_ordered(scored) >= 0.84
     assert scored.where("score is null or isnan(score)").count() == 0
+
+
+def test_history_is_prepared_once(spark):
+    evaluated = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(_):
+        evaluated.add(1)
+        return True
+
+    history = made_up(spark, 4, 200).localCheckpoint()
+    n = history.count()
+    assert FS.train(history.where(counted("src_offset"))) is not None
+    assert n <= evaluated.value <= 2 * n  # by the rows themselves, and to count copies

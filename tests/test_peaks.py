@@ -44,3 +44,10 @@ def test_equals_a_plain_search(spark, hot):
 
 def test_no_rows(spark):
     assert peak_windows(spark.createDataFrame([], ROWS), "customer_id", "at", "amount").collect() == []
+
+
+def test_windows_take_one_shuffle(spark):
+    """Rows needn't be gathered by time before they are summed, which held them all in memory."""
+    rows = spark.createDataFrame(random_rows(random.Random(5), 50), ROWS)
+    plan = peak_windows(rows, "customer_id", "at", "amount")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "HashAggregate" not in plan

@@ -67,6 +67,19 @@ def test_an_upsert_writes_only_the_buckets_it_touches(spark, tmp_path):
     assert got == {str(i): 1.0 for i in range(200)} | {"7": 2.0, "new": 3.0, "8": 4.0}
 
 
+def test_a_large_bucket_is_written_by_several_tasks(spark, tmp_path):
+    table = ServingTable(spark, str(tmp_path / "t"), "customer_id", serving_schema("customer_id", "amount"), buckets=1)
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "20k")
+    try:
+        table.create(spark.range(20_000).selectExpr("cast(id as string) customer_id", "1.0 amount"))
+    finally:
+        spark.conf.set(size, before)
+    assert len(table.read().inputFiles()) > 1
+    assert table.read().distinct().count() == table.read().count() == 20_000
+
+
 def test_stream_with_new_checkpoint_applies_to_an_old_table(spark, tmp_path):
     path, schema = str(tmp_path / "t"), serving_schema("customer_id", "amount")
     for n, amount in enumerate((1.0, 2.0)):

@@ -21,17 +21,21 @@ POSTINGS = ("customer_id string, src_partition int, src_offset bigint, signed_am
 LAST = "customer_id string, balance_after decimal(38,2), seq_no bigint"
 
 
-def apply_postings(counted: DataFrame, last: DataFrame, **hot: int) -> DataFrame:
-    """The rows of ``counted`` with their number and the balance after them, going on from ``last``.
+def in_reach(counted: DataFrame) -> DataFrame:
+    """The rows of ``counted`` with the time that decides when they are applied.
 
     A customer's rows from one log partition are applied in offset order, and the
     partitions are merged by the latest event time so far; that never decreases along
     a partition, and is the event time itself where times follow the offsets.
     """
     along = Window.partitionBy("customer_id", "src_partition").orderBy("src_offset")
-    rows = counted.select(
+    return counted.select(
         "customer_id", "src_partition", "src_offset", C.signed_amount().cast("decimal(18,2)").alias("signed_amount"),
         F.max("transaction_time").over(along).alias("reached"), F.lit(1).cast("long").alias("one"))
+
+
+def apply_postings(rows: DataFrame, last: DataFrame, **hot: int) -> DataFrame:
+    """``rows`` (of :func:`in_reach`) with their number and the balance after them, going on from ``last``."""
     order = ["reached", "src_partition", "src_offset"]
     sums = RUN.running_sums(rows, "customer_id", order, {
         "sum": ("signed_amount", "decimal(38,2)"), "number": ("one", "long")}, "reached", **hot)
@@ -54,9 +58,9 @@ def running_balances(spark: SparkSession, counted: DataFrame, base: str, **hot:
     def sink(batch: DataFrame, batch_id: int) -> None:
         done = postings.last()
         if done is None or batch_id > done["batch_id"]:
-            batch.persist()
-            postings.append(apply_postings(batch, last.read(), **hot), batch_id)
-            batch.unpersist()
+            rows = in_reach(batch).persist()  # read to find hot customers, and by each step of the sums
+            postings.append(apply_postings(rows, last.read(), **hot), batch_id)
+            rows.unpersist()
         own = postings.read().where(F.col("batch_id") == batch_id)
         newest = own.groupBy("customer_id").agg(F.max_by("balance_after", "seq_no").alias("balance_after"), F.max("seq_no").alias("seq_no"))
         last.upsert(newest, batch_id)
